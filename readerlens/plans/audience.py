@@ -108,3 +108,10 @@ SELECT file_name, content_category, count(*) AS downloads, count(DISTINCT user_p
   FROM (SELECT *, list_filter(event_params, lambda p: p.key = 'page_title')[1].value.string_value AS t
         FROM site_events WHERE event_name = 'file_download'))
 GROUP BY 1, 2"""
+
+
+def predict_user_return(spark, root):
+    """Fit and score the first-week return model over the reporting window."""
+    from readerlens.operators.prediction import predict_user_return as fit
+    from readerlens.plans.site import W
+    return fit(window_events(spark, root), W.end_date)
