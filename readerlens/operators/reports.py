@@ -40,11 +40,12 @@ def report_executive_summary(ev: DataFrame, corrected: bool = False) -> DataFram
 
     As published, events are left-joined to the page table on the title, so an
     event repeats once per URL its title has; that inflates views and weights
-    the mean engagement.  The same figures come from joining each event to one
-    row per title holding its URL count ``w`` (1 when unmatched): views are the
-    sum of ``w`` over page views and the mean is ``sum(w*ms) / sum(w)``.  The
-    per-title table is as small as the site's title list and is broadcast by
-    adaptive execution when its measured size allows.  With ``corrected=True``
+    the mean engagement.  The same figures come from per-title partial sums
+    weighted by the title's URL count ``w`` (1 when unmatched): views are the
+    sum of ``w`` over page views and the mean is ``sum(w*ms) / sum(w)``.
+    Events are pre-aggregated per title before anything is joined, and the
+    weighted totals enter as one scalar subquery, so only title-sized rows are
+    shuffled however many titles or events there are.  With ``corrected=True``
     each event counts once and sessions are (user, session) pairs.
     """
     titles_seen = F.count_distinct(F.when(is_event(PAGE_VIEW) & F.col("page_title").isNotNull(), F.col("page_title")))
@@ -66,14 +67,23 @@ def report_executive_summary(ev: DataFrame, corrected: bool = False) -> DataFram
             .agg(F.count_distinct(F.coalesce(F.col("page_url"), F.lit("")),
                                   F.col("page_url").isNull()).alias("w"))
         )
-        joined = ev.join(urls_per_title, "page_title", "left").withColumn("w", F.coalesce("w", F.lit(1)))
-        w = F.col("w")
-        agg = joined.agg(
+        per_title = ev.groupBy("page_title").agg(
+            count_events(PAGE_VIEW).alias("_views"),
+            F.sum(ms0()).alias("_ms"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        w = F.coalesce(F.col("w"), F.lit(1))
+        weighted = per_title.join(urls_per_title, "page_title", "left").agg(F.struct(
+            F.sum(F.col("_views") * w).alias("views"),
+            F.sum(F.col("_ms") * w).alias("ms"),
+            F.sum(F.col("_rows") * w).alias("rows"),
+        )).scalar()
+        agg = ev.agg(
             users.alias("total_active_users"),
             F.count_distinct(F.when(is_event(FIRST_VISIT), F.col("user_pseudo_id"))).alias("total_new_users"),
             F.count_distinct(F.col("session_id")).alias("total_sessions"),
-            F.sum(F.when(is_event(PAGE_VIEW), w).otherwise(0)).alias("total_page_views"),
-            (F.sum(ms0() * w) / F.sum(w)).alias("_mean_ms"),
+            F.coalesce(weighted.getField("views"), F.lit(0).cast("long")).alias("total_page_views"),
+            (weighted.getField("ms") / weighted.getField("rows")).alias("_mean_ms"),
             titles_seen.alias("unique_content_pieces"),
         )
     return agg.select(
