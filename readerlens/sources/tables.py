@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerlens.schema import RAW_EVENT_SCHEMA
+from readerlens.schema import RAW_COLUMNS, RAW_EVENT_SCHEMA
 
 ENROLMENT_TABLES = (
     "governorates", "institutions", "students", "educators", "distributions", "reading_activities",
@@ -45,3 +45,18 @@ def scan_date_range(raw: DataFrame, start: str, end: str) -> DataFrame:
     pushed to the Parquet reader's row-group statistics.
     """
     return raw.where(F.col("shard").between(F.lit(start), F.lit(end)))
+
+
+
+def read_day_tables(spark: SparkSession, root: str, prefix: str = "events_") -> DataFrame:
+    """An export laid out as one folder per day named ``<prefix>yyyyMMdd``.
+
+    The shard is the folder's date suffix, taken from each row's file path
+    (``_metadata.file_path``).  A shard filter such as :func:`scan_date_range`
+    on the result is applied by Spark while listing files, so folders outside
+    the range are never opened.
+    """
+    body = RAW_EVENT_SCHEMA.__class__([f for f in RAW_EVENT_SCHEMA.fields if f.name != "shard"])
+    df = spark.read.schema(body).parquet(f"{root.rstrip('/')}/{prefix}[0-9]*")
+    shard = F.regexp_extract(F.col("_metadata.file_path"), prefix + r"([0-9]{8})/", 1)
+    return df.withColumn("shard", shard).select(*RAW_COLUMNS)
