@@ -68,27 +68,35 @@ def event_param_profile(raw: DataFrame) -> DataFrame:
     """How often each parameter key occurs, in which value slot, and how often
     it repeats within one event.
 
-    Each event is reduced, inside its own row, to one record per distinct key
-    with that key's entry counts; only those records are aggregated by key,
-    so no row id or per-event shuffle is needed.
+    Every entry of every bag becomes one row (``posexplode``) that knows,
+    from ``array_position`` over the bag's keys, whether it is its key's first
+    or second occurrence in that event; summing those flags per key gives the
+    event counts without a row id or a per-event shuffle.  A NULL key cannot be
+    looked up by position, so its event counts come from the bag's NULL count.
     """
-    params = F.col("event_params")
-    per_key = F.transform(
-        F.array_distinct(params.getField("key")),
-        lambda k: F.struct(
-            k.alias("param_key"),
-            F.size(F.filter(params, lambda p: p.getField("key").eqNullSafe(k))).alias("n"),
-            F.size(F.filter(params, lambda p: p.getField("key").eqNullSafe(k)
-                            & p.getField("value").getField("int_value").isNotNull())).alias("ni"),
-            F.size(F.filter(params, lambda p: p.getField("key").eqNullSafe(k)
-                            & p.getField("value").getField("string_value").isNotNull())).alias("ns"),
-        ),
+    keys = F.col("event_params").getField("key")
+    n = F.size(keys)
+    entries = raw.select(keys.alias("_keys"), F.posexplode("event_params").alias("_pos", "_e"))
+    k = F.col("_e").getField("key")
+    here = F.col("_pos") + 1
+    first = F.array_position(F.col("_keys"), k)
+    after_first = F.array_position(F.slice(F.col("_keys"), first + 1, F.size(F.col("_keys")) - first), k)
+    per_entry = entries.select(
+        k.alias("param_key"),
+        F.lit(1).alias("n"),
+        F.col("_e").getField("value").getField("int_value").isNotNull().cast("int").alias("ni"),
+        F.col("_e").getField("value").getField("string_value").isNotNull().cast("int").alias("ns"),
+        F.coalesce((first == here).cast("int"), F.lit(0)).alias("ev"),
+        F.coalesce(((after_first > 0) & (first + after_first == here)).cast("int"), F.lit(0)).alias("rep"),
     )
-    exploded = raw.select(F.explode(per_key).alias("k")).select("k.*")
-    return exploded.groupBy("param_key").agg(
-        F.count(F.lit(1)).alias("events_with_key"),
+    nulls = n - F.size(F.array_compact(keys))
+    null_keys = raw.where(nulls > 0).select(
+        F.lit(None).cast("string").alias("param_key"), F.lit(0).alias("n"), F.lit(0).alias("ni"),
+        F.lit(0).alias("ns"), F.lit(1).alias("ev"), (nulls >= 2).cast("int").alias("rep"))
+    return per_entry.unionByName(null_keys).groupBy("param_key").agg(
+        F.sum("ev").cast("long").alias("events_with_key"),
         F.sum("n").cast("long").alias("entries"),
-        F.count_if(F.col("n") >= 2).alias("repeated_in_event"),
+        F.sum("rep").cast("long").alias("repeated_in_event"),
         F.sum("ni").cast("long").alias("int_values"),
         F.sum("ns").cast("long").alias("string_values"),
     )

@@ -119,3 +119,33 @@ def test_content_rules_order_and_case(spark):
     df = spark.createDataFrame(pairs, "s string, m string")
     got = [r.c for r in df.select(classify_channel("s", "m").alias("c")).collect()]
     assert got == ["Direct", "Organic Search", "Organic Social", "Other", "Referral", "Email", "Other"]
+
+
+def test_param_profile_against_brute_force(spark):
+    from collections import Counter, defaultdict
+
+    from readerlens.operators.quality import event_param_profile
+    # Made-up parameter bags with NULL keys, repeats and empty or missing bags.
+    bags = [
+        [p("a", i=1), p("a", s="x"), p(None, i=2), p("b")],
+        [p(None), p(None, s="y"), p("a", i=3)],
+        [p("b", s="z"), p("b", s="z"), p("b", i=4)],
+        [],
+        None,
+        [p("a", i=1)],
+    ]
+    rows = [raw_row("u", T0 + i, "page_view", bag) for i, bag in enumerate(bags)]
+    df = spark.createDataFrame(rows + rows[:1], RAW_EVENT_SCHEMA)
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for bag in [b for b in bags] + [bags[0]]:
+        counts = Counter(e["key"] for e in bag or [])
+        for key, c in counts.items():
+            expected[key][0] += 1
+            expected[key][2] += c >= 2
+        for e in bag or []:
+            expected[e["key"]][1] += 1
+            expected[e["key"]][3] += e["value"]["int_value"] is not None
+            expected[e["key"]][4] += e["value"]["string_value"] is not None
+    got = {r.param_key: [r.events_with_key, r.entries, r.repeated_in_event, r.int_values, r.string_values]
+           for r in event_param_profile(df).collect()}
+    assert got == {k: list(v) for k, v in expected.items()}
