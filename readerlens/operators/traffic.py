@@ -88,3 +88,16 @@ def file_downloads(raw: DataFrame) -> DataFrame:
     )
     return rows.groupBy("file_name", "content_category").agg(
         F.count(F.lit(1)).alias("downloads"), F.count_distinct(F.col("user_pseudo_id")).alias("users"))
+
+
+def content_category_trends(ev: DataFrame) -> DataFrame:
+    """Page views and distinct identified viewers per UTC day and content
+    category of the viewed title, to see which sections of the site grow."""
+    views = ev.where(is_event(PAGE_VIEW) & F.col("page_title").isNotNull())
+    return views.groupBy(
+        utc_date("event_timestamp").alias("activity_date"),
+        classify_content("page_title").alias("content_category"),
+    ).agg(
+        F.count(F.lit(1)).alias("page_views"),
+        F.count_distinct("user_pseudo_id").alias("viewers"),
+    )

@@ -33,6 +33,10 @@ def file_downloads(spark, root):
     return T.file_downloads(raw_events(spark, root))
 
 
+def content_category_trends(spark, root):
+    return T.content_category_trends(window_events(spark, root))
+
+
 def approx_daily_users(spark, root):
     return A.approx_daily_users(window_events(spark, root))
 
@@ -93,6 +97,12 @@ SELECT u.activity_date, u.user_pseudo_id, u.events, u.events / t.n AS share, u.s
 FROM u JOIN t USING (activity_date)
 WHERE u.user_pseudo_id IS NOT NULL AND u.events / t.n >= 0.02"""
 
+CONTENT_CATEGORY_TRENDS_SQL = f"""{_EV}
+SELECT {_DAY} AS activity_date, {_content_case('page_title')} AS content_category,
+  count(*) AS page_views, count(DISTINCT user_pseudo_id) AS viewers
+FROM ev WHERE event_name = 'page_view' AND page_title IS NOT NULL
+GROUP BY 1, 2"""
+
 SEARCH_TERMS_SQL = """
 SELECT search_term, count(*) AS searches, count(DISTINCT user_pseudo_id) AS searchers FROM (
   SELECT trim(list_filter(event_params, lambda p: p.key = 'search_term')[1].value.string_value) AS search_term,

@@ -14,6 +14,7 @@ CASES = [
     (audience.kiosk_traffic_share, audience.KIOSK_TRAFFIC_SHARE_SQL),
     (audience.search_terms, audience.SEARCH_TERMS_SQL),
     (audience.file_downloads, audience.FILE_DOWNLOADS_SQL),
+    (audience.content_category_trends, audience.CONTENT_CATEGORY_TRENDS_SQL),
 ]
 
 
