@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from readerlens.config import DEFAULT_WINDOW, ReportWindow
 from readerlens.functions.classify import weekday_name
 from readerlens.functions.rounding import ratio, round_half_away
-from readerlens.functions.scores import score_content_popularity, score_lifetime_value
+from readerlens.functions.scores import score_content_popularity, score_device, score_lifetime_value
 from readerlens.functions.timeparts import utc_day_of_week, utc_hour, whole_seconds
 from readerlens.operators import models as M
 from readerlens.operators.models import (
@@ -103,34 +103,40 @@ def report_platform_performance(ev: DataFrame, corrected: bool = False) -> DataF
     As published, events are inner-joined to their session (for its duration)
     and to the device table (for its score), so events with a NULL user,
     session, category, OS or browser drop out, and the mean session length is
-    weighted by events.  Here events are first reduced to one row per
+    weighted by events.  Here events are reduced once to one row per
     (user, session, device triple) with an event count ``n``; the session's
     duration comes from a window over the session's reduced rows, and the
-    event-weighted mean is ``sum(n * duration) / sum(n)``.  Only the reduced,
-    session-sized relation is shuffled.  The device score is computed on all
-    events before any key is dropped, as the device table does.
+    event-weighted mean is ``sum(n * duration) / sum(n)``.  The device score
+    comes from the same reduced rows before any key is dropped, as the device
+    table does, so events are read and shuffled once and everything after
+    that is session-sized.
 
     ``corrected=True``: sessions are (user, session) pairs, the mean length is
     per session, and engagement is in hours.
     """
     keys = ["device_category", "operating_system", "browser"]
-    per_triple = (
-        ev.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
-        .groupBy("user_pseudo_id", "session_id", *keys)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(ms0()).alias("ms"),
-            F.min(F.col("event_timestamp")).alias("first_us"),
-            F.max(F.col("event_timestamp")).alias("last_us"),
-        )
+    reduced = ev.groupBy("user_pseudo_id", "session_id", *keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(ms0()).alias("ms"),
+        F.min(F.col("event_timestamp")).alias("first_us"),
+        F.max(F.col("event_timestamp")).alias("last_us"),
     )
     session = Window.partitionBy("user_pseudo_id", "session_id")
-    with_duration = per_triple.withColumn(
-        "duration_sec",
-        M.whole_seconds_between(F.min("first_us").over(session), F.max("last_us").over(session)),
-    ).where(F.col("device_category").isNotNull() & F.col("operating_system").isNotNull()
-            & F.col("browser").isNotNull())
-    scores = M.technology_stack(ev).select(*keys, "device_performance_score")
+    with_duration = (
+        reduced.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
+        .withColumn("duration_sec", M.whole_seconds_between(F.min("first_us").over(session),
+                                                            F.max("last_us").over(session)))
+        .where(F.col("device_category").isNotNull() & F.col("operating_system").isNotNull()
+               & F.col("browser").isNotNull())
+    )
+    # The device score of the technology table, from the same reduced rows:
+    # distinct users and bare session ids per triple, mean engagement per event.
+    scores = (
+        reduced.where(F.col("device_category").isNotNull()).groupBy(*keys)
+        .agg(F.count_distinct("user_pseudo_id").alias("_u"), F.count_distinct("session_id").alias("_s"),
+             (F.sum("ms") / F.sum("n")).alias("_mean_ms"))
+        .select(*keys, score_device(F.col("_u"), F.col("_mean_ms"), F.col("_s")).alias("device_performance_score"))
+    )
     if corrected:
         sessions = F.count_distinct("user_pseudo_id", "session_id")
         # Each (user, session) of the group once: its reduced row is unique per triple.
