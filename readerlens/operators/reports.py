@@ -383,3 +383,27 @@ def report_data_quality(ev: DataFrame) -> DataFrame:
         "missing_event_names", "missing_device_info", "missing_acquisition_data",
         r2(ratio(F.col("_missing_ms"), F.col("total_events")) * 100.0).alias("pct_missing_engagement_time"),
     )
+
+
+def cohort_retention_curve(cohorts: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                           max_day: int = 30) -> DataFrame:
+    """Share of each first-visit cohort with a session start on every day
+    0..``max_day`` after the first visit, one row per (cohort, day) reached.
+
+    Days after the window's end date are left out rather than shown as 0,
+    since the cohort's users could not have returned yet.  Cohort sizes are a
+    per-cohort aggregate joined back on the cohort date, a table of one row
+    per day.
+    """
+    recent = cohorts.where(F.col("cohort_date") >= F.lit(window.cohort_floor).cast("date"))
+    sizes = recent.groupBy("cohort_date").agg(F.count_distinct("user_pseudo_id").alias("cohort_size"))
+    active = (
+        recent.where(F.col("days_since_first_visit").between(0, max_day)
+                     & (F.col("activity_date") <= F.lit(window.end_date).cast("date")))
+        .groupBy("cohort_date", "days_since_first_visit")
+        .agg(F.count_distinct("user_pseudo_id").alias("active_users"))
+    )
+    return active.join(sizes, "cohort_date").select(
+        "cohort_date", "days_since_first_visit", "cohort_size", "active_users",
+        r2(ratio(F.col("active_users"), F.col("cohort_size")) * 100.0).alias("retention_pct"),
+    )

@@ -101,3 +101,15 @@ def content_category_trends(ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("page_views"),
         F.count_distinct("user_pseudo_id").alias("viewers"),
     )
+
+
+def language_breakdown(ev: DataFrame) -> DataFrame:
+    """Users, sessions, page views and engagement minutes per browser language
+    folded to its base code (``ar-EG``, ``AR-eg`` and ``ar`` all count as ``ar``)."""
+    base = F.lower(F.trim(F.split(F.col("language"), "-").getItem(0)))
+    return ev.groupBy(F.when(base != "", base).alias("language_code")).agg(
+        F.count_distinct("user_pseudo_id").alias("users"),
+        F.count_distinct("user_pseudo_id", "session_id").alias("sessions"),
+        F.count_if(is_event(PAGE_VIEW)).alias("page_views"),
+        (F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))) / 60000.0).alias("engagement_minutes"),
+    )

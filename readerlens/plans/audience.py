@@ -37,6 +37,10 @@ def content_category_trends(spark, root):
     return T.content_category_trends(window_events(spark, root))
 
 
+def language_breakdown(spark, root):
+    return T.language_breakdown(window_events(spark, root))
+
+
 def approx_daily_users(spark, root):
     return A.approx_daily_users(window_events(spark, root))
 
@@ -103,6 +107,16 @@ SELECT {_DAY} AS activity_date, {_content_case('page_title')} AS content_categor
 FROM ev WHERE event_name = 'page_view' AND page_title IS NOT NULL
 GROUP BY 1, 2"""
 
+LANGUAGE_BREAKDOWN_SQL = f"""{_EV}
+SELECT CASE WHEN lower(trim(split_part(language, '-', 1))) <> '' THEN lower(trim(split_part(language, '-', 1))) END
+    AS language_code,
+  count(DISTINCT user_pseudo_id) AS users,
+  count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL)
+    AS sessions,
+  count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+  sum(coalesce(engagement_time_msec, 0)) / 60000 AS engagement_minutes
+FROM ev GROUP BY 1"""
+
 SEARCH_TERMS_SQL = """
 SELECT search_term, count(*) AS searches, count(DISTINCT user_pseudo_id) AS searchers FROM (
   SELECT trim(list_filter(event_params, lambda p: p.key = 'search_term')[1].value.string_value) AS search_term,

@@ -15,6 +15,7 @@ CASES = [
     (audience.search_terms, audience.SEARCH_TERMS_SQL),
     (audience.file_downloads, audience.FILE_DOWNLOADS_SQL),
     (audience.content_category_trends, audience.CONTENT_CATEGORY_TRENDS_SQL),
+    (audience.language_breakdown, audience.LANGUAGE_BREAKDOWN_SQL),
 ]
 
 
