@@ -149,3 +149,29 @@ def test_param_profile_against_brute_force(spark):
     got = {r.param_key: [r.events_with_key, r.entries, r.repeated_in_event, r.int_values, r.string_values]
            for r in event_param_profile(df).collect()}
     assert got == {k: list(v) for k, v in expected.items()}
+
+
+def test_sessionize_ties_and_gaps_against_brute_force(spark):
+    from readerlens.operators.sequences import sessionize_by_inactivity
+    gap = 30 * MIN
+    # Made-up event times: ties at one instant, a gap of exactly 30 minutes
+    # (continues), 30 minutes plus a microsecond (new session), hour crossings.
+    times = [T0, T0, T0, T0 + gap, T0 + gap, T0 + 2 * gap + 1, T0 + 2 * gap + 1,
+             T0 + 5 * 60 * MIN, T0 + 5 * 60 * MIN + 59 * MIN, T0 + 7 * 60 * MIN]
+    names = ["page_view", "scroll", "click", "page_view", "click", "page_view", "scroll",
+             "page_view", "page_view", "click"]
+    rows = [raw_row("k", t, n, [p("ga_session_id", i=i % 3)]) for i, (t, n) in enumerate(zip(times, names))]
+    rows += [raw_row("k", times[0], names[0], [p("ga_session_id", i=0)])]  # an exact repeat
+    ev = flatten_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    got = sorted((r.session_number, r.events, r.page_views, r.distinct_export_ids)
+                 for r in sessionize_by_inactivity(ev, bucket_us=20 * MIN).collect())
+    unique = sorted(set(zip(times, names, [i % 3 for i in range(len(times))])))
+    sessions, last = [], None
+    for t, n, sid in unique:
+        if last is None or t - last > gap:
+            sessions.append([])
+        sessions[-1].append((n, sid))
+        last = t
+    expected = sorted((i + 1, len(s), sum(n == "page_view" for n, _ in s), len({sid for _, sid in s}))
+                      for i, s in enumerate(sessions))
+    assert got == expected
