@@ -54,9 +54,9 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 def new_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of ``batch`` (deduplicated) that are not repeats of a row in ``existing``.
 
-    ``existing`` is first narrowed to the event days the batch mentions, since
-    repeats share their ``event_date``; only those days are shuffled for the
-    anti-join, however long the history grows.
+    ``existing`` is narrowed to the event days the batch mentions, since
+    repeats share their ``event_date``; callers whose history is partitioned
+    by event day prune it to those days before reading.
     """
     batch = dedupe_events(batch)
     days = batch.select("event_date").distinct()

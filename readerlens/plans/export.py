@@ -89,12 +89,15 @@ def dedupe_site_events(spark: SparkSession, root: str) -> DataFrame:
 def merge_shards(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
     """Merge an export into a deduplicated target table, one shard at a time.
 
-    Shards are taken in ascending order.  Each shard's rows that repeat no
-    earlier row are written as that shard's partition of ``target``; then the
-    shard is recorded in ``target/_merge_log``.  Shards already in the log are
+    Shards are taken in ascending order.  The target is partitioned by
+    (``event_date``, ``shard``): repeats always share their event day, so each
+    shard's rows are compared only with the earlier rows of the days the shard
+    mentions, found by partition pruning, however long the history is.  Rows
+    that repeat nothing are written as that shard's partitions; then the shard
+    is recorded in ``target/_merge_log``.  Shards already in the log are
     skipped, so a stopped run resumes where it left off; a shard merged but not
     yet logged is merged again against the earlier shards only, which rewrites
-    the same partition.  Returns the shards merged by this call.
+    the same partitions.  Returns the shards merged by this call.
     """
     log_path = f"{target}/_merge_log"
     data_path = f"{target}/data"
@@ -110,8 +113,11 @@ def merge_shards(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
         if history is None:
             rows = Q.dedupe_events(batch)
         else:
-            rows = Q.new_rows(batch, history.where(F.col("shard") < shard).select(*RAW_COLUMNS))
-        _overwrite_shards(rows.select(*RAW_COLUMNS), data_path)
+            days = [r.event_date for r in batch.select("event_date").distinct().collect()]
+            earlier = history.where(F.col("event_date").isin(days) & (F.col("shard") < shard))
+            rows = Q.new_rows(batch, earlier.select(*RAW_COLUMNS))
+        (rows.select(*RAW_COLUMNS).sortWithinPartitions("event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "shard").parquet(data_path))
         entry = spark.createDataFrame([(shard, dt.datetime.now(dt.timezone.utc).isoformat())],
                                       "shard string, merged_at string")
         entry.write.mode("append").parquet(log_path)
