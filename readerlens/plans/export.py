@@ -103,9 +103,13 @@ def merge_shards(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
     data_path = f"{target}/data"
     log = _read_if_exists(spark, log_path)
     done = {r.shard for r in log.select("shard").collect()} if log is not None else set()
-    shards = sorted(r.shard for r in raw.select("shard").distinct().collect())
+    # One small job finds every shard and the event days it mentions: a few
+    # (shard, day) pairs per shard, however many rows each shard holds.
+    days_of: dict[str, list[str]] = {}
+    for r in raw.select("shard", "event_date").distinct().collect():
+        days_of.setdefault(r.shard, []).append(r.event_date)
     merged = []
-    for shard in shards:
+    for shard in sorted(days_of):
         if shard in done:
             continue
         batch = raw.where(F.col("shard") == shard)
@@ -113,14 +117,13 @@ def merge_shards(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
         if history is None:
             rows = Q.dedupe_events(batch)
         else:
-            days = [r.event_date for r in batch.select("event_date").distinct().collect()]
-            earlier = history.where(F.col("event_date").isin(days) & (F.col("shard") < shard))
+            earlier = history.where(F.col("event_date").isin(days_of[shard]) & (F.col("shard") < shard))
             rows = Q.new_rows(batch, earlier.select(*RAW_COLUMNS))
         (rows.select(*RAW_COLUMNS).sortWithinPartitions("event_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "shard").parquet(data_path))
         entry = spark.createDataFrame([(shard, dt.datetime.now(dt.timezone.utc).isoformat())],
                                       "shard string, merged_at string")
-        entry.write.mode("append").parquet(log_path)
+        entry.coalesce(1).write.mode("append").parquet(log_path)
         merged.append(shard)
     return merged
 
