@@ -43,10 +43,11 @@ def report_executive_summary(ev: DataFrame, corrected: bool = False) -> DataFram
     the mean engagement.  The same figures come from per-title partial sums
     weighted by the title's URL count ``w`` (1 when unmatched): views are the
     sum of ``w`` over page views and the mean is ``sum(w*ms) / sum(w)``.
-    Events are pre-aggregated per title before anything is joined, and the
-    weighted totals enter as one scalar subquery, so only title-sized rows are
-    shuffled however many titles or events there are.  With ``corrected=True``
-    each event counts once and sessions are (user, session) pairs.
+    One grouping per title yields both the partial sums and ``w``, and the
+    weighted totals enter as one scalar subquery, so nothing is joined and
+    only title-sized rows are shuffled however many titles or events there
+    are.  With ``corrected=True`` each event counts once and sessions are
+    (user, session) pairs.
     """
     titles_seen = F.count_distinct(F.when(is_event(PAGE_VIEW) & F.col("page_title").isNotNull(), F.col("page_title")))
     users = F.count_distinct(F.col("user_pseudo_id"))
@@ -61,30 +62,32 @@ def report_executive_summary(ev: DataFrame, corrected: bool = False) -> DataFram
             titles_seen.alias("unique_content_pieces"),
         )
     else:
-        urls_per_title = (
-            ev.where(is_event(PAGE_VIEW) & F.col("page_title").isNotNull())
-            .groupBy("page_title")
-            .agg(F.count_distinct(F.coalesce(F.col("page_url"), F.lit("")),
-                                  F.col("page_url").isNull()).alias("w"))
-        )
+        titled_view = is_event(PAGE_VIEW) & F.col("page_title").isNotNull()
         per_title = ev.groupBy("page_title").agg(
             count_events(PAGE_VIEW).alias("_views"),
             F.sum(ms0()).alias("_ms"),
             F.count(F.lit(1)).alias("_rows"),
+            F.count_distinct(F.when(titled_view, F.coalesce(F.col("page_url"), F.lit(""))),
+                             F.when(titled_view, F.col("page_url").isNull())).alias("_urls"),
         )
-        w = F.coalesce(F.col("w"), F.lit(1))
-        weighted = per_title.join(urls_per_title, "page_title", "left").agg(F.struct(
+        # A title without page views matches no page row and counts once.
+        w = F.greatest(F.col("_urls"), F.lit(1))
+        weighted = per_title.agg(F.struct(
             F.sum(F.col("_views") * w).alias("views"),
             F.sum(F.col("_ms") * w).alias("ms"),
             F.sum(F.col("_rows") * w).alias("rows"),
         )).scalar()
+        # The subquery is bound once as a struct column so it runs once; its
+        # fields are read from that column.
         agg = ev.agg(
             users.alias("total_active_users"),
             F.count_distinct(F.when(is_event(FIRST_VISIT), F.col("user_pseudo_id"))).alias("total_new_users"),
             F.count_distinct(F.col("session_id")).alias("total_sessions"),
-            F.coalesce(weighted.getField("views"), F.lit(0).cast("long")).alias("total_page_views"),
-            (weighted.getField("ms") / weighted.getField("rows")).alias("_mean_ms"),
             titles_seen.alias("unique_content_pieces"),
+        ).withColumn("_w", weighted).select(
+            "*",
+            F.coalesce(F.col("_w.views"), F.lit(0).cast("long")).alias("total_page_views"),
+            (F.col("_w.ms") / F.col("_w.rows")).alias("_mean_ms"),
         )
     return agg.select(
         _tag("EXECUTIVE_SUMMARY"),
