@@ -151,7 +151,10 @@ def test_param_profile_against_brute_force(spark):
     assert got == {k: list(v) for k, v in expected.items()}
 
 
-def test_sessionize_ties_and_gaps_against_brute_force(spark):
+# Buckets narrower than the gap hold no inner session start, one hour can hold
+# one, and six hours several, so every way a bucket splits is covered.
+@pytest.mark.parametrize("bucket_minutes", [20, 60, 360])
+def test_sessionize_ties_and_gaps_against_brute_force(spark, bucket_minutes):
     from readerlens.operators.sequences import sessionize_by_inactivity
     gap = 30 * MIN
     # Made-up event times: ties at one instant, a gap of exactly 30 minutes
@@ -164,7 +167,7 @@ def test_sessionize_ties_and_gaps_against_brute_force(spark):
     rows += [raw_row("k", times[0], names[0], [p("ga_session_id", i=0)])]  # an exact repeat
     ev = flatten_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
     got = sorted((r.session_number, r.events, r.page_views, r.distinct_export_ids)
-                 for r in sessionize_by_inactivity(ev, bucket_us=20 * MIN).collect())
+                 for r in sessionize_by_inactivity(ev, bucket_us=bucket_minutes * MIN).collect())
     unique = sorted(set(zip(times, names, [i % 3 for i in range(len(times))])))
     sessions, last = [], None
     for t, n, sid in unique:
