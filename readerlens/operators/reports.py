@@ -11,7 +11,7 @@ measures something else than its name says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -110,9 +110,10 @@ def report_platform_performance(ev: DataFrame, corrected: bool = False) -> DataF
     (user, session, device triple) with an event count ``n``; the session's
     duration comes from a window over the session's reduced rows, and the
     event-weighted mean is ``sum(n * duration) / sum(n)``.  The device score
-    comes from the same reduced rows before any key is dropped, as the device
-    table does, so events are read and shuffled once and everything after
-    that is session-sized.
+    comes from the same grouping over every reduced row with a category, as
+    the device table does, while the report's figures count only the rows
+    the joins keep; so events are read and shuffled once and everything
+    after that is session-sized.
 
     ``corrected=True``: sessions are (user, session) pairs, the mean length is
     per session, and engagement is in hours.
@@ -125,41 +126,44 @@ def report_platform_performance(ev: DataFrame, corrected: bool = False) -> DataF
         F.max(F.col("event_timestamp")).alias("last_us"),
     )
     session = Window.partitionBy("user_pseudo_id", "session_id")
-    with_duration = (
-        reduced.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
-        .withColumn("duration_sec", M.whole_seconds_between(F.min("first_us").over(session),
-                                                            F.max("last_us").over(session)))
-        .where(F.col("device_category").isNotNull() & F.col("operating_system").isNotNull()
-               & F.col("browser").isNotNull())
-    )
-    # The device score of the technology table, from the same reduced rows:
-    # distinct users and bare session ids per triple, mean engagement per event.
-    scores = (
-        reduced.where(F.col("device_category").isNotNull()).groupBy(*keys)
-        .agg(F.count_distinct("user_pseudo_id").alias("_u"), F.count_distinct("session_id").alias("_s"),
-             (F.sum("ms") / F.sum("n")).alias("_mean_ms"))
-        .select(*keys, score_device(F.col("_u"), F.col("_mean_ms"), F.col("_s")).alias("device_performance_score"))
-    )
+    identified = F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
+    # Rows the published inner joins keep: a known session and a full device triple.
+    kept = identified & F.col("operating_system").isNotNull() & F.col("browser").isNotNull()
+    # A session's length spans all its events, with or without a device category.
+    rows = reduced.withColumn(
+        "duration_sec", M.whole_seconds_between(F.min("first_us").over(session), F.max("last_us").over(session))
+    ).where(F.col("device_category").isNotNull())
+
+    def when_kept(c: Column) -> Column:
+        return F.when(kept, c)
+
     if corrected:
-        sessions = F.count_distinct("user_pseudo_id", "session_id")
+        sessions = F.count_distinct(when_kept(F.col("user_pseudo_id")), when_kept(F.col("session_id")))
         # Each (user, session) of the group once: its reduced row is unique per triple.
-        mean_sec = F.avg("duration_sec")
-        hours = F.sum("ms") / 3_600_000.0
+        mean_sec = F.avg(when_kept(F.col("duration_sec")))
+        hours = F.sum(when_kept(F.col("ms"))) / 3_600_000.0
     else:
-        sessions = F.count_distinct("session_id")
-        mean_sec = F.sum(F.col("n") * F.col("duration_sec")) / F.sum("n")
-        hours = F.sum("ms") / 60000.0
-    grouped = with_duration.groupBy(*keys).agg(
-        F.count_distinct("user_pseudo_id").alias("active_users"),
+        sessions = F.count_distinct(when_kept(F.col("session_id")))
+        mean_sec = F.sum(when_kept(F.col("n") * F.col("duration_sec"))) / F.sum(when_kept(F.col("n")))
+        hours = F.sum(when_kept(F.col("ms"))) / 60000.0
+    # One grouping gives the report's figures over the kept rows and the
+    # device score of the technology table over every row with a category:
+    # distinct users and bare session ids per triple, mean engagement per event.
+    grouped = rows.groupBy(*keys).agg(
+        F.count_if(kept).alias("_kept"),
+        F.count_distinct(when_kept(F.col("user_pseudo_id"))).alias("active_users"),
         sessions.alias("total_sessions"),
         mean_sec.alias("_mean_sec"),
         hours.alias("_hours"),
+        F.count_distinct("user_pseudo_id").alias("_u"),
+        F.count_distinct("session_id").alias("_s"),
+        (F.sum("ms") / F.sum("n")).alias("_mean_ms"),
     )
-    return grouped.join(scores, keys).select(
+    return grouped.where(F.col("_kept") > 0).select(
         _tag("PLATFORM_PERFORMANCE"), *keys, "active_users", "total_sessions",
         r2(F.col("_mean_sec") / 60.0).alias("avg_session_minutes"),
         r2(F.col("_hours")).alias("total_engagement_hours"),
-        "device_performance_score",
+        score_device(F.col("_u"), F.col("_mean_ms"), F.col("_s")).alias("device_performance_score"),
     ).orderBy(F.desc("active_users"))
 
 
