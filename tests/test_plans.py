@@ -1,5 +1,6 @@
 """Plan shape: the shard filter reaches the scan, only needed columns are read,
-and no query runs Python row by row or builds a Cartesian product."""
+no query runs Python row by row or builds a Cartesian product, and reports
+that share one grouping read the export only as often as they must."""
 
 import pytest
 
@@ -29,3 +30,23 @@ def test_shard_filter_and_pruning_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(shard), GreaterThanOrEqual(shard,20250901)" in text
     assert "ReadSchema: struct<shard:string,event_timestamp:bigint,event_name:string,user_pseudo_id:string," in text
     assert "device" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _event_scans(spark, df) -> list[str]:
+    """The export scans of ``df``'s executed plan, subqueries included, after running it."""
+    df.write.format("noop").mode("overwrite").save()
+    return [line for line in _plan(df).splitlines() if "FileScan" in line and "site_events" in line]
+
+
+# Reports whose figures come from one grouping must not plan that grouping
+# (or a subquery read from several fields) once per use.
+@pytest.mark.parametrize("job, most", [(site.report_executive_summary, 2), (site.report_platform_performance, 1)],
+                         ids=["report_executive_summary", "report_platform_performance"])
+def test_reports_read_the_export_few_times(spark, sf0001, job, most):
+    assert 1 <= len(_event_scans(spark, job(spark, sf0001))) <= most
+
+
+def test_sessionize_reads_wide_events_once(spark, sf0001):
+    scans = _event_scans(spark, audience.sessionize_by_inactivity(spark, sf0001))
+    assert len([s for s in scans if "device#" in s]) == 1
+    assert len(scans) == 2
