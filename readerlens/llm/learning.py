@@ -20,11 +20,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, samples: int = SAMPLES_P
 
     ``labels`` has ``doc_id`` and ``label``; null labels are left out.  Ids are
     dealt into ``samples`` slots by hash and each slot gives one document, so the
-    choice is the same in every run and no label is gathered in one task.
+    choice is the same in every run and no label is gathered in one task.  The
+    chosen ids, a few thousand per label, are sent to all tasks that read texts.
     Texts longer than ``MAX_SAMPLE_CHARS`` are not learned from.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(samples))
     chosen = (labels.where("label is not null").groupBy("label", slot.alias("slot"))
               .agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label"))
-    found = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_SAMPLE_CHARS)).join(chosen, "doc_id")
+    found = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id")
     return found.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
