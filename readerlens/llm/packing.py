@@ -13,21 +13,31 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from readerlens.llm.text_blocks import TextBlock, span_hashes, text_blocks
+
 WINDOW = 4096
 WINDOW_SIZES = (4096, 2048, 1024, 512)
 STEP_TOKENS = 16 * WINDOW
-POOL_CHARS = 8 << 20
-MAX_KNOWN_WORDS = 800_000
+POOL_BYTES = 8 << 20
+MAX_KNOWN_WORDS = 4_000_000
+
+_IS_STOP = np.isin(np.arange(256), list(b".,"))
+_IS_LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
 
 class WordEncoder:
-    """A tokenizer that remembers the ids of words, for tokenizers that never join text across a space."""
+    """A tokenizer that remembers the ids of words by their hashes.
+
+    It fits lower-casing tokenizers that split at white space, and between a
+    letter and a full stop or comma, before anything else.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each Spark task has one core
@@ -37,32 +47,48 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.borders = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.hashes, self.first, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        new = np.fromiter((i for ids in encoded for i in ids), np.uint32)
-        borders = self.borders[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        self.ids, self.borders = np.concatenate((self.ids, new)), np.concatenate((self.borders, borders))
-
-    def __call__(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids, each text followed by ``end_id``, and the border of each text in them."""
-        if len(self.known) > MAX_KNOWN_WORDS:
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())))
+
+    @staticmethod
+    def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and hashes of words; a last full stop or comma after a letter is a word of its own."""
+        starts, ends = block.words()
+        marked = np.flatnonzero((ends - starts > 1) & _IS_STOP[block.data[ends - 1]] & _IS_LETTER[block.data[ends - 2]])
+        cut = ends[marked] - 1
+        starts, ends = np.insert(starts, marked + 1, cut), np.insert(ends, marked, cut)
+        ascii_only = np.diff(np.concatenate(([0], np.cumsum(block.data >= 128)))[np.stack((starts, ends))], axis=0)[0] == 0
+        hashes = span_hashes(block.prefix_hashes(), starts, ends)
+        hashes[ascii_only] = span_hashes(block.prefix_hashes(fold_case=True), starts[ascii_only], ends[ascii_only])
+        return starts, ends, hashes
+
+    def __call__(self, block: TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, each text followed by ``end_id``, and the border of each text in them."""
+        if len(self.hashes) > MAX_KNOWN_WORDS:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = [word for parts in split for word in parts]
-        unknown = list(dict.fromkeys(word for word in words if word not in self.known))
-        if unknown:
-            self._learn(unknown)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        first, sizes = self.borders[at], self.borders[at + 1] - self.borders[at]
+        starts, ends, hashes = self._words(block)
+        distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, distinct)
+        unknown = np.append(self.hashes, np.uint64(0))[at] != distinct
+        unknown[at == len(self.hashes)] = True
+        if unknown.any():
+            data, spans = block.data.tobytes(), example[unknown]
+            self._learn(distinct[unknown], [data[a:b].decode() for a, b in zip(starts[spans].tolist(), ends[spans].tolist(), strict=True)])
+            at = np.searchsorted(self.hashes, distinct)
+        first, sizes = self.first[at][word], self.sizes[at][word]
         before = np.concatenate(([0], np.cumsum(sizes)))
-        text_borders = before[np.concatenate(([0], np.cumsum([len(parts) for parts in split], dtype=np.int64)))]
+        text_borders = before[block.counts_before(starts)]
         ids = self.ids[np.repeat(first - before[:-1], sizes) + np.arange(before[-1])]
-        with_ends = np.insert(ids, text_borders[1:], end_id)
-        return with_ends, text_borders + np.arange(len(text_borders))
+        return np.insert(ids, text_borders[1:], end_id), text_borders + np.arange(len(text_borders))
 
 
 @lru_cache(maxsize=1)
@@ -126,8 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
     """Tokenize documents and pack them into windows of at most 4096 tokens.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
-    ``tokenizer_json`` is a ``tokenizers`` file's content, of a tokenizer that
-    splits at spaces before anything else.  A document is its ids and ``end_id``;
+    ``tokenizer_json`` is a ``tokenizers`` file's content, of a tokenizer as
+    :class:`WordEncoder` expects.  A document is its ids and ``end_id``;
     a null text has ``end_id`` only.  Returns one row per piece of a document:
 
     * ``doc_id``, ``start`` and ``length`` in the document, ``doc_tokens`` in all;
@@ -143,12 +169,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
         encode = word_encoder(tokenizer_json)
         next_window = next_step = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            chars = np.cumsum([0, *map(len, texts)])
-            row = 0
-            while row < len(texts):
-                last = max(row + 1, int(np.searchsorted(chars, chars[row] + POOL_CHARS, "right")) - 1)
-                ids, borders = encode(texts[row:last], end_id)
+            for block in text_blocks(batch.column(1), POOL_BYTES):
+                ids, borders = encode(block, end_id)
                 lengths = np.diff(borders)
                 pieces, sizes = pack(lengths)
                 doc, start, length, window, offset = pieces.T
@@ -157,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
                 spans = list(zip(first.tolist(), (first + length).tolist(), strict=True))
                 little = np.ascontiguousarray(ids, "<u4")
                 columns = {
-                    "doc_id": batch.column(0).slice(row, last - row).take(pa.array(doc)), "start": start, "length": length,
+                    "doc_id": batch.column(0).slice(block.first, len(block)).take(pa.array(doc)), "start": start, "length": length,
                     "ids_crc32": np.fromiter((zlib.crc32(little[a:b]) for a, b in spans), np.int64, len(spans)),
                     "doc_tokens": lengths[doc], "sequence_id": next_window + window, "offset": offset,
                     "window_size": sizes[window], "step_id": next_step + steps[window],
@@ -169,7 +191,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
                 yield pa.RecordBatch.from_pydict(columns)
                 next_window += len(sizes)
                 next_step += int(steps.max(initial=-1)) + 1
-                row = last
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
