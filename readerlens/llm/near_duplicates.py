@@ -13,7 +13,6 @@ are then confirmed on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_WIDTH = 48, 5
 BINS = BANDS * BAND_WIDTH
 MIN_PERCENT = 75
+CENTRES = (range(1), range(1, 5))
 
 _EMPTY = np.uint64(2**64 - 1)
 _random = np.random.default_rng(5)
@@ -121,33 +121,31 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(linked))
 
 
-def _confirm_pairs(pairs: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of class ids whose texts overlap enough; only texts of paired documents are moved."""
-    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().join(sizes, "doc_id")
-    members = stored(texts.join(paired, "doc_id").dropDuplicates(["doc_id"]), "members")
-    a, b = (members.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"),
+def _confirm_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of class ids whose texts overlap enough."""
+    a, b = (members.select(F.col("class_id").alias(side), F.col("text").alias(f"{side}_text"),
                            F.col("n_shingles").alias(f"{side}_size")) for side in "ab")
     return (pairs.join(a, "a").join(b, "b")
             .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * MIN_PERCENT)
             .select("a", "b", "a_text", "b_text").mapInArrow(_confirmed, "a long, b long"))
 
 
-def _star_pairs(meetings: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pair every member of a bucket with the bucket's centre, unless they are in one group already.
+def _star_pairs(meetings: DataFrame, groups: DataFrame, centres: range) -> DataFrame:
+    """Pair every member of a bucket with the bucket's centres, unless they are in one group already.
 
     Flipping the ids' bits by a mask makes a different member the smallest one
-    in each bucket and turn.
+    in each bucket, and for each of the bucket's centres.
     """
-    mask = F.xxhash64("bucket", F.lit(turn))
     grouped = (meetings.join(groups.select(F.col("node").alias("class_id"), "component"), "class_id", "left")
                .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")))
-    centres = (grouped.groupBy("bucket")
-               .agg(F.min(F.struct(F.col("class_id").bitwiseXOR(mask).alias("turned"), "component")).alias("least"),
-                    F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low != high")
-               .select("bucket", F.col("least.turned").bitwiseXOR(mask).alias("centre"),
-                       F.col("least.component").alias("centre_component")))
-    return (grouped.join(centres, "bucket").where("component != centre_component")
+    masks = [F.xxhash64("bucket", F.lit(i)) for i in centres]
+    least = [F.min(F.struct(F.col("class_id").bitwiseXOR(mask).alias("turned"), "component")).alias(f"least{i}")
+             for i, mask in enumerate(masks)]
+    found = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *least)
+    chosen = F.array(*(F.struct(F.col(f"least{i}.turned").bitwiseXOR(mask).alias("centre"),
+                                F.col(f"least{i}.component").alias("centre_component")) for i, mask in enumerate(masks)))
+    stars = found.where("low != high").select("bucket", F.inline(F.array_distinct(chosen)))
+    return (grouped.join(stars, "bucket").where("component != centre_component")
             .select(F.least("class_id", "centre").alias("a"), F.greatest("class_id", "centre").alias("b")).distinct())
 
 
@@ -163,8 +161,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets form one class, which enters the search once.  A
     pair of 75 percent overlap shares no bucket in about two of a million cases.
-    Buckets whose members are still in several groups get new centres until two
-    turns in a row find no further link.
+    Buckets whose members are still in several groups after the first turn get
+    more centres in a second one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     sketches = stored(texts.mapInArrow(
@@ -178,23 +176,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = (buckets.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
               .where("low != high").select("bucket"))
     meetings = stored(buckets.join(shared, "bucket"), "meetings")
-    sizes = classes.select(F.col("class_id").alias("doc_id"), "n_shingles")
+    met = meetings.select("class_id").distinct().join(classes.select("class_id", "n_shingles"), "class_id")
+    members = stored(texts.join(met, texts["doc_id"] == met["class_id"]).select("class_id", "n_shingles", "text")
+                     .dropDuplicates(["class_id"]), "members")
 
     groups = docs.sparkSession.createDataFrame([], "node long, component long")
-    tried = docs.sparkSession.createDataFrame([], "a long, b long")
-    idle_turns = 0
-    for turn in count():
-        pairs = stored(_star_pairs(meetings, groups, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = stored(_confirm_pairs(pairs, texts, sizes), "links")
-        tried = tried.union(pairs)
-        if links.isEmpty():
-            idle_turns += 1
-            if idle_turns == 2 or pairs.isEmpty():
-                break
-            continue
-        idle_turns = 0
-        groups = stored(connected_components(
-            links.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))), "groups")
+    for centres in CENTRES:
+        links = _confirm_pairs(_star_pairs(meetings, groups, centres), members)
+        known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        groups = connected_components(links.union(known))
 
     named = classes.drop("bands").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id", "doc_id")
