@@ -76,17 +76,15 @@ def _gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> list[np.
 def _anchors(parts: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column(0).to_numpy(zero_copy_only=False), []
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
                 starts, ends, place, anchor, region = anchored_regions(block)
                 doc = np.searchsorted(block.offsets, starts, "right") - 1
-                rows.append((ids[block.first + doc], (starts - block.offsets[doc]) << _SIZE_BITS | (ends - starts),
-                             (place - starts).astype(np.int16), anchor, region))
-            if rows:
-                doc_id, span, place, anchor, region = map(np.concatenate, zip(*rows, strict=True))
                 part = (anchor >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
-                yield _by_part(part, {
-                    "doc_id": doc_id, "span": span, "place": place, "anchor": anchor.view(np.int64), "region": region.view(np.int64)})
+                if len(part):
+                    yield _by_part(part, {
+                        "doc_id": ids[block.first + doc], "span": (starts - block.offsets[doc]) << _SIZE_BITS | (ends - starts),
+                        "place": (place - starts).astype(np.int16), "anchor": anchor.view(np.int64), "region": region.view(np.int64)})
     return found
 
 

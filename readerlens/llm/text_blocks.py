@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+SLICE_ROWS = 2000
 WORD_BREAKS = b" \t\n\v\f\r"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -111,13 +112,14 @@ def inverse_powers(n: int) -> np.ndarray:
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a text column into blocks of about ``block_bytes``; a null text is an empty one."""
     text = pa.large_string()
-    ended = pc.binary_join_element_wise(
-        pc.fill_null(column.cast(text), ""), pa.scalar("\n", text), pa.scalar("", text))
-    _, offset_buffer, data_buffer = ended.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[ended.offset:ended.offset + len(ended) + 1]
-    data = np.frombuffer(data_buffer, np.uint8) if data_buffer is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(ended):
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
-        yield TextBlock(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
-        row = last
+    for top in range(0, len(column), max(SLICE_ROWS, block_bytes >> 10)):
+        part = column.slice(top, max(SLICE_ROWS, block_bytes >> 10)).cast(text)
+        ended = pc.binary_join_element_wise(pc.fill_null(part, ""), pa.scalar("\n", text), pa.scalar("", text))
+        _, offset_buffer, data_buffer = ended.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64)[ended.offset:ended.offset + len(ended) + 1]
+        data = np.frombuffer(data_buffer, np.uint8)
+        row = 0
+        while row < len(ended):
+            last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
+            yield TextBlock(top + row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
+            row = last
