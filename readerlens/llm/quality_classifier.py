@@ -45,7 +45,7 @@ def features(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     yield _buckets(pairs), border[:-1], np.maximum(border[1:] - 1, border[:-1])
     for n in GRAM_LENGTHS:
         at = np.arange(max(0, len(block.data) - n))
-        first, last = block.offsets[:-1], block.offsets[1:] - n
+        first, last = np.minimum(block.offsets[:-1], len(at)), np.minimum(block.offsets[1:] - n, len(at))
         yield _buckets(span_codes(prefix, at, at + n) + np.uint64(n)), first, np.maximum(last, first)
 
 
