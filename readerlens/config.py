@@ -11,7 +11,7 @@ class ReportWindow:
     """The reporting window of one run.
 
     start, end: first and last export shard, ``yyyyMMdd`` text, both included.
-    as_of: the UTC instant recency figures are measured from.
+    as_of: the UTC instant recency figures are measured from; midnight after ``end`` if not given.
     retention_days: the day offsets the retention report measures.
     cohort_lookback_days: cohorts that first visited up to this many days
     before ``start`` still appear in the retention report.
@@ -19,7 +19,7 @@ class ReportWindow:
 
     start: str = "20250901"
     end: str = "20251110"
-    as_of: str = "2025-11-11 00:00:00"
+    as_of: str | None = None
     retention_days: tuple[int, ...] = (1, 7, 30)
     cohort_lookback_days: int = 30
 
@@ -33,7 +33,10 @@ class ReportWindow:
 
     @property
     def as_of_epoch_seconds(self) -> int:
-        moment = dt.datetime.strptime(self.as_of, "%Y-%m-%d %H:%M:%S")
+        if self.as_of:
+            moment = dt.datetime.strptime(self.as_of, "%Y-%m-%d %H:%M:%S")
+        else:
+            moment = dt.datetime.combine(self.end_date, dt.time()) + dt.timedelta(days=1)
         return int(moment.replace(tzinfo=dt.timezone.utc).timestamp())
 
     @property

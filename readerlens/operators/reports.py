@@ -395,7 +395,8 @@ def report_data_quality(ev: DataFrame) -> DataFrame:
 def cohort_retention_curve(cohorts: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
                            max_day: int = 30) -> DataFrame:
     """Share of each first-visit cohort with a session start on every day
-    0..``max_day`` after the first visit, one row per (cohort, day) reached.
+    0..``max_day`` after the first visit, one row per cohort and day, with 0
+    where nobody came back.
 
     Days after the window's end date are left out rather than shown as 0,
     since the cohort's users could not have returned yet.  Cohort sizes are a
@@ -410,7 +411,10 @@ def cohort_retention_curve(cohorts: DataFrame, window: ReportWindow = DEFAULT_WI
         .groupBy("cohort_date", "days_since_first_visit")
         .agg(F.count_distinct("user_pseudo_id").alias("active_users"))
     )
-    return active.join(sizes, "cohort_date").select(
+    last_day = F.least(F.lit(max_day), F.datediff(F.lit(window.end_date).cast("date"), "cohort_date"))
+    days = sizes.where(last_day >= 0).withColumn("days_since_first_visit", F.explode(F.sequence(F.lit(0), last_day)))
+    complete = days.join(active, ["cohort_date", "days_since_first_visit"], "left").fillna(0, ["active_users"])
+    return complete.select(
         "cohort_date", "days_since_first_visit", "cohort_size", "active_users",
         r2(ratio(F.col("active_users"), F.col("cohort_size")) * 100.0).alias("retention_pct"),
     )

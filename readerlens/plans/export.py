@@ -33,7 +33,7 @@ def _read_if_exists(spark: SparkSession, path: str, schema: StructType | None =
         df.schema  # resolves the path
         return df
     except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a folder without files
             return None
         raise
 
@@ -48,6 +48,17 @@ def _overwrite_shards(df: DataFrame, path: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path))
 
 
+def _empty_shards(df: DataFrame, path: str, shards: set[str]) -> None:
+    """Empty the partitions at ``path`` of those ``shards`` that ``df`` has no rows of."""
+    written = _read_if_exists(df.sparkSession, path)
+    if written is None:
+        return
+    held = {row.shard for row in df.select("shard").distinct().collect()}
+    stored = {str(row.shard) for row in written.select("shard").distinct().collect()}
+    for shard in sorted((shards - held) & stored):
+        df.drop("shard").limit(0).write.mode("overwrite").parquet(f"{path}/shard={shard}")
+
+
 # --- ingest -------------------------------------------------------------------------
 
 INGESTED_COLUMNS = ["shard"] + FLAT_COLUMNS
@@ -58,15 +69,17 @@ def ingest_export(raw: DataFrame, out: str) -> tuple[str, str]:
 
     ``out/events`` holds the passing rows as ``shard`` plus the 22 flat
     columns, partitioned by shard; ``out/quarantine`` holds failing rows as
-    exported with a ``reason``.  Both replace only the shards present in
-    ``raw``, so re-running a shard, or resuming after a stop, rewrites that
+    exported with a ``reason``.  Both replace all rows of the shards present in
+    ``raw`` and no others, so re-running a shard, or resuming after a stop, rewrites that
     shard's partitions and never appends a second copy.
     """
     passing, failing = Q.split_valid(raw)
     events = passing.select("shard", *flat_event_columns())
     events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
-    _overwrite_shards(events, events_path)
-    _overwrite_shards(failing, quarantine_path)
+    shards = {row.shard for row in raw.select("shard").distinct().collect()}
+    for rows, path in ((events, events_path), (failing, quarantine_path)):
+        _overwrite_shards(rows, path)
+        _empty_shards(rows, path, shards)
     return events_path, quarantine_path
 
 

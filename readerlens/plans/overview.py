@@ -62,7 +62,7 @@ def site_overview_reports(spark: SparkSession, root: str, out: str | None = None
     parts = []
     for path in paths.values():
         df = spark.read.parquet(path)
-        parts.append(df.select("report_type", F.to_json(F.struct(*[c for c in df.columns if c != "report_type"]))
+        parts.append(df.select("report_type", F.to_json(F.struct(*[c for c in df.columns if c != "report_type"]), {"ignoreNullFields": "false"})
                                .alias("row_json")))
     result = parts[0]
     for part in parts[1:]:
