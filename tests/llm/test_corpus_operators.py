@@ -94,6 +94,12 @@ def test_repeated_passages_equal_brute_force(spark, odd_rows):
     assert without_repeated_passages(docs).columns == docs.columns
 
 
+def test_mix_holds_the_words_taken(odd_docs):
+    docs = odd_docs.dropDuplicates(["doc_id"])
+    words = sum(len((r.text or "").split()) for r in mixed_documents(docs).collect())
+    assert words == docs.transform(mix_sources).agg(F.sum("taken")).first()[0]
+
+
 def test_mix_meets_its_targets(odd_docs):
     rows = mix_sources(odd_docs).collect()
     taken = {}
