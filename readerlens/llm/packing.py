@@ -25,8 +25,8 @@ from readerlens.llm.text_blocks import TextBlock, span_hashes, text_blocks
 WINDOW = 4096
 WINDOW_SIZES = (4096, 2048, 1024, 512)
 STEP_TOKENS = 16 * WINDOW
-POOL_BYTES = 8 << 20
-MAX_KNOWN_WORDS = 4_000_000
+POOL_BYTES = 4 << 20
+MAX_KNOWN_WORDS = 2_000_000
 
 _IS_STOP = np.isin(np.arange(256), list(b".,"))
 _IS_LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
