@@ -1,37 +1,42 @@
 """Sketch-based figures for dashboards at scale.
 
 Exact distinct counts need every (group, value) pair shuffled; these use
-HyperLogLog++ and quantile summaries, which merge fixed-size partial states,
-so each task ships one small sketch per group however many events it read.
+HyperLogLog and quantile sketches, which merge, so each task ships one small
+sketch per group however many events it read.  The distinct-count sketches
+start as short lists, so rarely viewed pages cost little.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerlens.functions.classify import classify_content
 from readerlens.functions.timeparts import utc_date
 from readerlens.operators.models import PAGE_VIEW, is_event
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate well inside 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have up to 2^14 buckets: a relative error below 1%,
+# well inside 5% of the exact count.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summaries: 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_users(ev: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_users(sketch_bits: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", sketch_bits))
+
+
+def approx_daily_users(ev: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct identified users per UTC day."""
     return ev.groupBy(utc_date("event_timestamp").alias("activity_date")).agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("approx_users"))
+        _distinct_users(sketch_bits).alias("approx_users"))
 
 
-def approx_page_viewers(ev: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_page_viewers(ev: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct identified viewers per exact page title."""
     return (ev.where(is_event(PAGE_VIEW) & F.col("page_title").isNotNull())
             .groupBy("page_title")
-            .agg(F.approx_count_distinct("user_pseudo_id", rsd).alias("approx_viewers")))
+            .agg(_distinct_users(sketch_bits).alias("approx_viewers")))
 
 
 def engagement_time_quantiles(ev: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -62,10 +62,11 @@ def held_out(users: DataFrame, percent: int = 20) -> tuple[DataFrame, DataFrame]
     return users.where(bucket >= percent), users.where(bucket < percent)
 
 
-def predict_user_return(ev: DataFrame, end_date: dt.date) -> DataFrame:
-    """Fit the return model; rows are (kind, name, value): one per coefficient,
-    plus the intercept and the train and held-out AUC, row counts and return rate."""
-    data = first_week_features(ev, end_date)
+def fit_return_model(data: DataFrame) -> DataFrame:
+    """Fit the return model on first-week features, which are read several times
+    and so should come from a written table.  Rows are (kind, name, value): one
+    per coefficient, plus the intercept and the train and held-out AUC, row
+    counts and return rate."""
     train, test = held_out(data)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
@@ -81,7 +82,7 @@ def predict_user_return(ev: DataFrame, end_date: dt.date) -> DataFrame:
     for ix, c in zip(model.stages[: len(CATEGORICAL)], CATEGORICAL):
         names += [f"{c}={label}" for label in ix.labels]  # dropLast drops the extra invalid slot
     coefs = fitted.coefficients.toArray().tolist()
-    spark = ev.sparkSession
+    spark = data.sparkSession
     counts = data.agg(F.count(F.lit(1)).alias("n"), F.avg("returned").alias("rate")).first()
     rows = [("coefficient", n, float(v)) for n, v in zip(names, coefs)]
     rows += [("coefficient", "intercept", float(fitted.intercept)),

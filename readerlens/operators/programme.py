@@ -185,15 +185,15 @@ def material_access_gaps(clean: DataFrame, distributions: DataFrame, institution
     """Net delivered copies per student by governorate and stage, flagging
     groups below the programme-wide rate.
 
-    The overall rate is a pair of scalar subqueries over all moved copies and
-    all students.
+    The overall rate divides all moved copies, a scalar subquery, by the sum of
+    the groups' students, at most one row per governorate and stage.
     """
     moved = book_movements(distributions).join(
         institutions.select("institution_id", "gov_id"), "institution_id", "left")
     copies = moved.groupBy("gov_id", "stage").agg(F.sum("copies").alias("copies"))
     students = clean.groupBy("gov_id", "stage").agg(F.count(F.lit(1)).alias("students"))
     overall = ratio(book_movements(distributions).agg(F.sum("copies")).scalar(),
-                    clean.agg(F.count(F.lit(1))).scalar())
+                    F.sum("students").over(Window.partitionBy()))
     out = students.join(copies, ["gov_id", "stage"], "left").select(
         "gov_id", "stage", "students",
         F.coalesce(F.col("copies"), F.lit(0)).cast("long").alias("copies"),

@@ -3,10 +3,14 @@ downloads and sketch-based dashboard figures.  Each takes ``(spark, root)``."""
 
 from __future__ import annotations
 
+from readerlens.config import ReportWindow
 from readerlens.operators import approx as A
+from readerlens.operators import comparisons as C
 from readerlens.operators import sequences as S
 from readerlens.operators import traffic as T
-from readerlens.plans.site import FLAT_EVENTS_SQL, _content_case, raw_events, window_events
+from readerlens.operators.prediction import first_week_features, fit_return_model
+from readerlens.plans.site import FLAT_EVENTS_SQL, W, _content_case, raw_events, window_events
+from readerlens.sources.workdir import work_dir
 
 
 def sessionize_by_inactivity(spark, root):
@@ -53,6 +57,23 @@ def engagement_time_quantiles(spark, root):
     return A.engagement_time_quantiles(window_events(spark, root))
 
 
+def predict_user_return(spark, root, out: str | None = None):
+    """Fit and score the first-week return model over the reporting window; its
+    features are written to ``out``, as the fit reads them many times."""
+    out = out or work_dir(spark, "return-model")
+    first_week_features(window_events(spark, root), W.end_date).write.parquet(f"{out}/features")
+    return fit_return_model(spark.read.parquet(f"{out}/features"))
+
+
+def session_count_audit(spark, root):
+    return C.session_count_audit(window_events(spark, root))
+
+
+def report_window_comparison(spark, root, previous: ReportWindow = ReportWindow("20250903", "20250930"),
+                             current: ReportWindow = ReportWindow("20251001", "20251028")):
+    return C.report_window_comparison(window_events(spark, root, previous), window_events(spark, root, current))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 # Sessions and paths are stated with window functions over whole users and
 # sessions, a formulation independent of the bucketed one the jobs use.
@@ -133,9 +154,20 @@ SELECT file_name, content_category, count(*) AS downloads, count(DISTINCT user_p
         FROM site_events WHERE event_name = 'file_download'))
 GROUP BY 1, 2"""
 
-
-def predict_user_return(spark, root):
-    """Fit and score the first-week return model over the reporting window."""
-    from readerlens.operators.prediction import predict_user_return as fit
-    from readerlens.plans.site import W
-    return fit(window_events(spark, root), W.end_date)
+_PAIR = "(user_pseudo_id, session_id)"
+_AUDITED = [
+    ("content_performance", "event_name = 'page_view' AND page_title IS NOT NULL", "page_title", "page_url", "NULL"),
+    ("acquisition_analysis", "acquisition_source IS NOT NULL", "acquisition_source", "acquisition_medium",
+     "campaign_name"),
+    ("technology_stack", "device_category IS NOT NULL", "device_category", "operating_system", "browser"),
+    ("report_time_of_day", "event_name IN ('session_start', 'page_view', 'user_engagement')",
+     "(dayofweek(make_timestamp(event_timestamp)) + 1)::VARCHAR", "hour(make_timestamp(event_timestamp))::VARCHAR",
+     "NULL"),
+    ("report_data_quality", "true", "NULL", "NULL", "NULL"),
+]
+SESSION_COUNT_AUDIT_SQL = f"{_EV}, counts AS (" + " UNION ALL ".join(f"""
+SELECT '{report}' AS report, {k1}::VARCHAR AS key_1, {k2}::VARCHAR AS key_2, {k3}::VARCHAR AS key_3,
+  count(DISTINCT session_id) AS reported_sessions,
+  count(DISTINCT {_PAIR}) FILTER (WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL) AS user_sessions
+FROM ev WHERE {counted} GROUP BY ALL""" for report, counted, k1, k2, k3 in _AUDITED) + """)
+SELECT *, user_sessions - reported_sessions AS difference FROM counts"""
