@@ -28,6 +28,10 @@ from readerlens.llm.text_blocks import TextBlock, span_codes, span_hashes, text_
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
+# Anchors are searched in small blocks, as that takes some hundred bytes of memory per
+# byte of text; their regions are sent on in larger lots.
+ANCHOR_BLOCK_BYTES = 1 << 18
+REGIONS_AT_ONCE = 1 << 16
 _PLACE_BITS = np.uint64(31)
 _SIZE_BITS = 8  # a region has at most 2 * MATCH_BYTES - ANCHOR_BYTES bytes
 _NAME_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])  # these never occur in UTF-8
@@ -73,19 +77,33 @@ def _gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> list[np.
     return [pa.chunked_array([c.flatten() for c in table[k].chunks], table[k].type.value_type).to_numpy() for k in columns]
 
 
+def _block_regions(block: TextBlock, ids: np.ndarray) -> dict[str, np.ndarray]:
+    starts, ends, place, anchor, region = anchored_regions(block)
+    doc = np.searchsorted(block.offsets, starts, "right") - 1
+    return {"doc_id": ids[block.first + doc], "span": (starts - block.offsets[doc]) << _SIZE_BITS | (ends - starts),
+            "place": (place - starts).astype(np.int16), "anchor": anchor.view(np.int64), "region": region.view(np.int64)}
+
+
 def _anchors(parts: int):
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_part(found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        columns = {k: np.concatenate([regions[k] for regions in found]) for k in found[0]}
+        part = (columns["anchor"].view(np.uint64) >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
+        return _by_part(part, columns)
+
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch.column(1)):
-                starts, ends, place, anchor, region = anchored_regions(block)
-                doc = np.searchsorted(block.offsets, starts, "right") - 1
-                part = (anchor >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
-                if len(part):
-                    yield _by_part(part, {
-                        "doc_id": ids[block.first + doc], "span": (starts - block.offsets[doc]) << _SIZE_BITS | (ends - starts),
-                        "place": (place - starts).astype(np.int16), "anchor": anchor.view(np.int64), "region": region.view(np.int64)})
-    return found
+            found, size = [], 0
+            for block in text_blocks(batch.column(1), ANCHOR_BLOCK_BYTES):
+                found.append(_block_regions(block, ids))
+                size += len(found[-1]["anchor"])
+                if size >= REGIONS_AT_ONCE:
+                    yield by_part(found)
+                    found, size = [], 0
+            if size:
+                yield by_part(found)
+            pa.default_memory_pool().release_unused()
+    return regions
 
 
 def _compared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
