@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from readerlens.llm.collection_transform import sorted_suffixes
 from readerlens.llm.storage import stored
-from readerlens.llm.text_blocks import TextBlock, span_codes, span_hashes, text_blocks
+from readerlens.llm.text_blocks import TextBlock, scrambled, span_codes, span_hashes, text_blocks
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
@@ -87,7 +87,8 @@ def _block_regions(block: TextBlock, ids: np.ndarray) -> dict[str, np.ndarray]:
 def _anchors(parts: int):
     def by_part(found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
         columns = {k: np.concatenate([regions[k] for regions in found]) for k in found[0]}
-        part = (columns["anchor"].view(np.uint64) >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
+        # Anchors have the smallest codes around, so their own high bits would crowd the first parts.
+        part = (scrambled(columns["anchor"].view(np.uint64)) >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
         return _by_part(part, columns)
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
