@@ -92,10 +92,13 @@ def _expected_toxic(probability: np.ndarray, border: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Label the tokens of the sample, fit the field to them and calibrate the document score."""
-    (block,) = text_blocks(texts, block_bytes=2**62)
-    starts, _, features, begins = _token_features(block)
-    border = block.counts_before(starts)
-    doc = np.repeat(np.arange(len(block)), np.diff(border))
+    found = []
+    for block in text_blocks(texts):
+        starts, _, features, begins = _token_features(block)
+        found.append((features, begins, np.diff(block.counts_before(starts))))
+    features, begins, n_tokens = (np.concatenate(column) for column in zip(*found, strict=True))
+    border = np.concatenate(([0], np.cumsum(n_tokens)))
+    doc = np.repeat(np.arange(len(n_tokens)), n_tokens)
     chosen = _toxic_features(features, doc, toxic)
     tags = (chosen[features[:, :len(BEGINNINGS) + 1]].any(axis=1) & toxic[doc]).astype(np.int64)
     weights, follows = fit(features, 1 << BUCKET_BITS, tags, begins)
