@@ -28,10 +28,7 @@ from readerlens.llm.text_blocks import TextBlock, scrambled, span_codes, span_ha
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
-# Anchors are searched in small blocks, as that takes some hundred bytes of memory per
-# byte of text; their regions are sent on in larger lots.
-ANCHOR_BLOCK_BYTES = 1 << 18
-REGIONS_AT_ONCE = 1 << 16
+REGIONS_AT_ONCE = 1 << 16  # regions of several blocks are sent on together
 _PLACE_BITS = np.uint64(31)
 _SIZE_BITS = 8  # a region has at most 2 * MATCH_BYTES - ANCHOR_BYTES bytes
 _NAME_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])  # these never occur in UTF-8
@@ -95,7 +92,7 @@ def _anchors(parts: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             found, size = [], 0
-            for block in text_blocks(batch.column(1), ANCHOR_BLOCK_BYTES):
+            for block in text_blocks(batch.column(1)):
                 found.append(_block_regions(block, ids))
                 size += len(found[-1]["anchor"])
                 if size >= REGIONS_AT_ONCE:

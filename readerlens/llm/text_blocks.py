@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # working on a block takes some hundred bytes of memory per byte of text
 SLICE_ROWS = 2000
 WORD_BREAKS = b" \t\n\v\f\r"
 
