@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerlens.llm.storage import stored
 
 
+def join_rows(least: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of rows i[k] and j[k] for each k; ``least`` holds each row's smallest row in its group."""
+    while True:
+        a, b = least[i], least[j]
+        apart = a != b
+        if not apart.any():
+            return
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least[:] = least[least]
+
+
 def _towards_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Point each node's neighbours at the smallest node among them and itself.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerlens.llm.components import connected_components
+from readerlens.llm.components import connected_components, join_rows
 from readerlens.llm.storage import stored
 
 MIN_COSINE = 0.98
@@ -90,7 +90,7 @@ def _close_pairs(unit: np.ndarray, leaves: np.ndarray, tree: int, leaf: int) ->
 
 
 def _compared(leaf: pa.Table) -> pa.Table:
-    """Per vector of a leaf: how many vectors it is newly linked with, and the smallest linked id."""
+    """Per vector of a leaf: how many vectors it is newly linked with, and the smallest id of its group there."""
     ids, copies = leaf["class_id"].to_numpy(), leaf["copies"].to_numpy()
     order = np.argsort(ids)
     ids, copies = ids[order], copies[order]
@@ -100,7 +100,7 @@ def _compared(leaf: pa.Table) -> pa.Table:
     for i, j in _close_pairs(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), leaves, leaf["tree"][0].as_py(), leaf["leaf"][0].as_py()):
         np.add.at(links, i, copies[j])
         np.add.at(links, j, copies[i])
-        np.minimum.at(least, j, i)
+        join_rows(least, i, j)
     linked = links > 0
     return pa.table({"class_id": ids[linked], "links": links[linked], "least": ids[least[linked]]})
 

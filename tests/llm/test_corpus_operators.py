@@ -148,6 +148,16 @@ def test_toxic_words_are_found_and_clean_rows_stay(spark):
     assert kept.columns == docs.columns and 155 <= kept.count() <= 160
 
 
+def _components(links):
+    """The smallest row that each row is connected with, by a matrix of links."""
+    least = np.arange(len(links))
+    while True:
+        lower = np.minimum(least, np.where(links, least, len(links)).min(axis=1))
+        if (lower == least).all():
+            return least.tolist()
+        least = lower
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(60, 8))
@@ -160,6 +170,7 @@ def test_vector_links_equal_brute_force(spark):
     links = (unit @ unit.T >= 0.98) & (same[:, None] == same) & ~np.eye(420, dtype=bool)
     found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert [found[i].n_links for i in range(420)] == links.sum(axis=1).tolist()
+    assert [(found[i].component_id, found[i].kept) for i in range(420)] == [(c, c == i) for i, c in enumerate(_components(links))]
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 907))
 
 
