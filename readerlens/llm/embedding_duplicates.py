@@ -1,17 +1,12 @@
-"""Near-duplicate vectors by a forest of random-projection trees.
+"""Near-duplicate vectors by comparing all vectors of a label.
 
-Every tree halves the vectors again and again by their projection on a random
-direction.  A vector also goes down the other side of the split that it lies
-nearest to, so close vectors seldom part in all trees.  Vectors are compared
-within leaves only.
+The vectors of a label are dealt into blocks, and every pair of blocks is
+compared by a task of its own.  So no link is missed, however dense a cluster
+is, and a large label is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, log2
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,90 +16,48 @@ from readerlens.llm.components import connected_components, join_rows
 from readerlens.llm.storage import stored
 
 MIN_COSINE = 0.98
-TREES = 10
-LEAF_ROWS = 512
-MAX_DEPTH = 14
-SAMPLES_PER_LEAF = 32
+SMALL_LABEL = 256  # so many vectors are compared in one task
+LEAST_BLOCKS = 4
+BLOCK_NUMBERS = 1 << 20  # numbers in the vectors of a block
 COMPARED_ROWS = 1024
 
 
-@dataclass
-class Forest:
-    """A direction for each tree and level, and for each tree the thresholds of its nodes in breadth-first order."""
-
-    directions: np.ndarray
-    thresholds: np.ndarray
-
-    def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """Two leaves of each tree for each row: its own, and the one across the nearest split."""
-        trees, depth, size = self.directions.shape
-        fitted = np.zeros((len(vectors), size))
-        width = min(size, vectors.shape[1])
-        fitted[:, :width] = vectors[:, :width]
-        found = np.zeros((len(vectors), trees, 2), np.int32)
-        for tree in range(trees):
-            places = fitted @ self.directions[tree].T
-            node, margins, nodes = np.zeros(len(vectors), np.int64), [], []
-            for level in range(depth):
-                side = places[:, level] - self.thresholds[tree, node]
-                nodes.append(node)
-                margins.append(np.abs(side))
-                node = 2 * node + 1 + (side > 0)
-            found[:, tree] = node[:, None]
-            if depth:
-                nearest = np.argmin(margins, axis=0)
-                other = np.zeros(len(vectors), np.int64)
-                for level in range(depth):
-                    right = places[:, level] > self.thresholds[tree, other]
-                    other = 2 * other + 1 + (right != (nearest == level))
-                found[:, tree, 1] = other
-        return found
-
-
-def grow_forest(sample: np.ndarray, depth: int, seed: int = 7) -> Forest:
-    """Split at the sample's medians."""
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(TREES, depth, sample.shape[1]))
-    thresholds = np.zeros((TREES, 2**depth - 1 or 1))
-    for tree in range(TREES):
-        places, node = sample @ directions[tree].T, np.zeros(len(sample), np.int64)
-        for level in range(depth):
-            order = np.lexsort((places[:, level], node))
-            names, first, count = np.unique(node[order], return_index=True, return_counts=True)
-            thresholds[tree, names] = places[order[first + (count - 1) // 2], level]
-            node = 2 * node + 1 + (places[:, level] > thresholds[tree, node])
-    return Forest(directions, thresholds)
-
-
-def _close_pairs(unit: np.ndarray, leaves: np.ndarray, tree: int, leaf: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows with enough cosine, in blocks, if no earlier tree or leaf holds both."""
-    for a in range(0, len(unit), COMPARED_ROWS):
-        for b in range(a, len(unit), COMPARED_ROWS):
-            i, j = np.nonzero(unit[a:a + COMPARED_ROWS] @ unit[b:b + COMPARED_ROWS].T >= MIN_COSINE)
-            i, j = i + a, j + b
-            i, j = i[i < j], j[i < j]
-            shared = leaves[i, :tree + 1, :, None] == leaves[j, :tree + 1, None, :]
-            shared[:, tree] &= leaves[i, tree, :, None] < leaf
-            met = shared.any(axis=(1, 2, 3))
-            yield i[~met], j[~met]
-
-
-def _compared(leaf: pa.Table) -> pa.Table:
-    """Per vector of a leaf: how many vectors it is newly linked with, and the smallest id of its group there."""
-    ids, copies = leaf["class_id"].to_numpy(), leaf["copies"].to_numpy()
-    order = np.argsort(ids)
-    ids, copies = ids[order], copies[order]
-    vectors = np.stack(leaf["vector"].to_numpy(zero_copy_only=False))[order].astype(float)
-    leaves = np.stack(leaf["leaves"].to_numpy(zero_copy_only=False))[order].reshape(len(ids), TREES, 2)
+def _compared(pair: pa.Table) -> pa.Table:
+    """Per vector of two blocks: how many vectors of the other block it is linked with, and the smallest id of its group there."""
+    pair = pair.sort_by("class_id")
+    ids, copies, block = (pair[k].to_numpy() for k in ("class_id", "copies", "block"))
+    unit = np.stack(pair["vector"].to_numpy(zero_copy_only=False)).astype(float)
+    unit /= np.abs(unit).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    low, high = pair["low"][0].as_py(), pair["high"][0].as_py()
+    rows, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
     links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for i, j in _close_pairs(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), leaves, leaf["tree"][0].as_py(), leaf["leaf"][0].as_py()):
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        join_rows(least, i, j)
+    for a in range(0, len(rows), COMPARED_ROWS):
+        for b in range(a if low == high else 0, len(others), COMPARED_ROWS):
+            left, right = rows[a:a + COMPARED_ROWS], others[b:b + COMPARED_ROWS]
+            i, j = np.nonzero(unit[left] @ unit[right].T >= MIN_COSINE)
+            i, j = left[i], right[j]
+            if low == high:
+                i, j = i[i < j], j[i < j]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            join_rows(least, i, j)
     linked = links > 0
     return pa.table({"class_id": ids[linked], "links": links[linked], "least": ids[least[linked]]})
 
 
+def _block_pairs(classes: DataFrame) -> DataFrame:
+    """Every vector once for each block of its label, with the ``low`` and ``high`` number of the two blocks."""
+    sized = classes.withColumn("length", F.size("vector"))
+    large = (sized.groupBy("label", "length").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_LABEL)
+             .select("label", "length", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("n") * F.col("length") / BLOCK_NUMBERS)).alias("blocks")))
+    return (sized.join(F.broadcast(large), ["label", "length"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("label", "length", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "class_id", "copies", "vector"))
+
+
 def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     """Link vectors of the same label whose cosine is 0.98 or more.
 
@@ -116,7 +69,7 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     has no label, is linked with nothing, as are vectors of different length.
 
     Equal vectors form one class with a count, so copies are never compared.
-    The trees are grown on a bounded sample; all vectors go through them.
+    All others of a label are, so the work grows with the square of its vectors.
     """
     whole = F.col("embedding").cast("array<double>")
     usable = (F.col("label").isNotNull() & F.forall(whole, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -125,29 +78,7 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
                           F.when(usable, F.transform(whole, lambda x: x + F.lit(0.0))).alias("vector"))
     classes = stored(vectors.where("vector is not null").groupBy("label", "vector")
                      .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vectors")
-    n_classes = classes.count()
-    depth = min(MAX_DEPTH, max(0, ceil(log2(max(n_classes, 1) / LEAF_ROWS))))
-    share = max(1, n_classes // (SAMPLES_PER_LEAF << depth))
-    sample = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(share)) == 0).select("class_id", "vector").toArrow()
-    size = max((len(v) for v in sample["vector"]), default=1)
-    grown_on = np.array([v + [0.0] * (size - len(v)) for v in sample.sort_by("class_id")["vector"].to_pylist()]).reshape(-1, size)
-    forest = grow_forest(grown_on, depth)
-
-    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            listed = batch.column(1).to_pylist()
-            width = max(map(len, listed), default=0)
-            padded = np.array([v + [0.0] * (width - len(v)) for v in listed]).reshape(len(listed), width)
-            found = forest.leaves(padded).reshape(len(listed), TREES * 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(found), pa.list_(pa.int32()))],
-                                             names=["class_id", "vector", "label", "copies", "leaves"])
-
-    placed = classes.select("class_id", "vector", "label", "copies").mapInArrow(
-        routed, f"class_id long, vector array<double>, label {rows.schema['label'].dataType.simpleString()}, copies long, leaves array<int>")
-    in_tree = F.array_distinct(F.slice("leaves", F.col("tree") * 2 + 1, F.lit(2)))
-    spread = (placed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-              .withColumn("leaf", F.explode(in_tree)).withColumn("length", F.size("vector")))
-    found = stored(spread.groupBy("label", "length", "tree", "leaf").applyInArrow(
+    found = stored(_block_pairs(classes).groupBy("label", "length", "low", "high").applyInArrow(
         _compared, "class_id long, links long, least long"), "compared")
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("least").alias("b")))
     linked = (classes.join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")

@@ -174,6 +174,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 907))
 
 
+def test_all_links_of_a_dense_cluster_are_found(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 16))
+    vectors[::3] = vectors[0] / np.linalg.norm(vectors[0]) + rng.normal(size=(2000, 16)) * 0.03
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98) & ~np.eye(6000, dtype=bool)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = sorted(near_duplicate_vectors(rows).collect())
+    assert [r.n_links for r in found] == links.sum(axis=1).tolist()
+    assert [r.component_id for r in found] == _components(links)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (60, 60), (None, 3)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == dict.fromkeys(range(41), 0) | {50: 50, 51: 50}
