@@ -77,6 +77,23 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert all(found[i].kept for i in (0, 1, 2, 3, 4, 5, 8)) and not found[6].kept
 
 
+def test_large_family_of_edited_copies_equals_brute_force(spark):
+    """Made-up copies of one text, each with its own edits, most of them just too different to be linked."""
+    rng = np.random.default_rng(3)
+    n, base = 1500, np.array([f"w{i}" for i in range(300)], object)
+    texts, unchanged = [], np.zeros((n, 296), np.float32)
+    for i in range(n):
+        edited = rng.choice(300, 6, replace=False)
+        words = base.copy()
+        words[edited] = [f"e{i}x{k}" for k in edited]
+        texts.append(" ".join(words))
+        unchanged[i] = [not np.any((edited >= k) & (edited < k + 5)) for k in range(296)]
+    shared = unchanged @ unchanged.T
+    links = shared >= 0.75 * (2 * 296 - shared)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in sorted(near_duplicates(docs).collect())] == _components(links)
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_rows):
     rows = list({r[0]: r for r in odd_rows}.values())
     seen, expected = set(), {}
