@@ -8,7 +8,9 @@ smallest hash.  Equal strings have equal anchors, so only documents' regions
 around equal anchors need to meet.  Most of those are equal as a whole, which
 their hashes tell.  The rest, where a repeat begins or ends, are compared by
 their suffixes, sorted with a Burrows-Wheeler transform that is built column by
-column (:mod:`readerlens.llm.collection_transform`).
+column (:mod:`readerlens.llm.collection_transform`).  An anchor with very many
+different regions would fill one task, so its 100-byte strings are dealt over all
+tasks by their digests.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ from readerlens.llm.text_blocks import TextBlock, scrambled, span_codes, span_ha
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
 REGIONS_AT_ONCE = 1 << 16  # regions of several blocks are sent on together
+SORTED_REGIONS = 1 << 12  # an anchor with more different regions has its strings dealt over all tasks
+STRINGS_AT_ONCE = 1 << 16
+_TO_DEAL = -2
 _PLACE_BITS = np.uint64(31)
 _SIZE_BITS = 8  # a region has at most 2 * MATCH_BYTES - ANCHOR_BYTES bytes
 _NAME_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])  # these never occur in UTF-8
@@ -119,38 +125,67 @@ def _compared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     head = np.flatnonzero(first)[group]
     repeats = (doc_id != doc_id[head]) | (span != span[head])
     name = np.cumsum(new_anchor) - 1
-    mixed = np.bincount(name, first)[name] > 1
-    for chosen, to in ((repeats, -1), (first & mixed, part)):
+    different = np.bincount(name, first)[name]
+    common = different > SORTED_REGIONS
+    for chosen, to in ((repeats, -1), (first & (different > 1) & ~common, part), (first & common, _TO_DEAL)):
         if chosen.any():
             yield pa.RecordBatch.from_pydict({"doc_id": doc_id[chosen], "span": span[chosen], "place": place[chosen],
                                               "name": name[chosen].astype(np.int32), "part": np.full(chosen.sum(), to, np.int32)})
 
 
-def _region_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _region_texts(parts: int):
     """Cut the regions to compare out of their documents, with a short name in place of the anchor.
 
     Every 100-byte string of a region contains the whole anchor, so the name
-    stands for it and the strings to sort get shorter.
+    stands for it and the strings to sort get shorter.  Regions of very common
+    anchors become one row per 100-byte string, with its digest.
     """
-    for batch in batches:
-        rows = []
-        for doc_id, packed, regions in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            text = _unpacked(packed)
-            for region in regions:
-                start, size = region["span"] >> _SIZE_BITS, region["span"] & 2**_SIZE_BITS - 1
-                anchor = start + region["place"]
-                name = bytes(_NAME_BYTES[region["name"] // len(_NAME_BYTES)**i % len(_NAME_BYTES)] for i in range(_NAME_LENGTH))
-                rows.append((region["part"], doc_id, start, text[start:anchor] + name + text[anchor + ANCHOR_BYTES:start + size]))
-        if rows:
-            part, doc_id, start, text = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "doc_id": doc_id, "start": start, "text": text})
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        part, doc_id, start, text, digest = zip(*rows, strict=True)
+        return pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "doc_id": doc_id, "start": start,
+                                           "text": pa.array(text, pa.binary()), "digest": pa.array(digest, pa.binary())})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, packed, regions in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                text = _unpacked(packed)
+                for region in regions:
+                    start, size = region["span"] >> _SIZE_BITS, region["span"] & 2**_SIZE_BITS - 1
+                    if region["part"] == _TO_DEAL:
+                        for i in range(start, start + size - MATCH_BYTES + 1):
+                            digest = hashlib.blake2b(text[i:i + MATCH_BYTES], digest_size=16).digest()
+                            rows.append((int.from_bytes(digest[:4], "little") % parts, doc_id, i, None, digest))
+                    else:
+                        anchor = start + region["place"]
+                        name = bytes(_NAME_BYTES[region["name"] // len(_NAME_BYTES)**i % len(_NAME_BYTES)] for i in range(_NAME_LENGTH))
+                        rows.append((region["part"], doc_id, start, text[start:anchor] + name + text[anchor + ANCHOR_BYTES:start + size], None))
+                    if len(rows) >= STRINGS_AT_ONCE:
+                        yield batch_of(rows)
+                        rows = []
+            if rows:
+                yield batch_of(rows)
+    return cut
+
+
+def _repeated_strings(strings: pa.Table) -> pa.RecordBatch:
+    """All places of equal 100-byte strings but the first."""
+    strings = strings.sort_by([("digest", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
+    digest, doc_id, start = strings["digest"].combine_chunks(), strings["doc_id"].to_numpy(), strings["start"].to_numpy()
+    new = np.append(True, pc.not_equal(digest[1:], digest[:-1]).to_numpy(zero_copy_only=False))
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    repeats = (doc_id != doc_id[head]) | (start != start[head])
+    return pa.RecordBatch.from_pydict({"doc_id": doc_id[repeats], "span": start[repeats] << _SIZE_BITS | MATCH_BYTES})
 
 
 def _compared_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the 100-byte strings in a task's regions that start earlier in another one."""
     table = pa.Table.from_batches(list(batches), schema=pa.schema(
-        [("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])).sort_by(
-        [("doc_id", "ascending"), ("start", "ascending")])
+        [("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("text", pa.binary()), ("digest", pa.binary())]))
+    dealt = pc.is_valid(table["digest"])
+    if pc.any(dealt).as_py():
+        yield _repeated_strings(table.filter(dealt))
+    table = table.filter(pc.invert(dealt)).drop_columns("digest").sort_by([("doc_id", "ascending"), ("start", "ascending")])
     if not len(table):
         return
     doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
@@ -218,11 +253,11 @@ def passage_cuts(docs: DataFrame) -> DataFrame:
         _anchors(parts), "part int, doc_id array<long>, span array<long>, place array<short>, anchor array<long>, region array<long>")
     regions = stored(anchors.repartitionById(parts, "part").mapInArrow(
         _compared_regions, "doc_id long, span long, place short, name int, part int"), "regions")
-    unclear = regions.where("part >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("part", "span", "place", "name")).alias("regions"))
+    unclear = regions.where("part != -1").groupBy("doc_id").agg(F.collect_list(F.struct("part", "span", "place", "name")).alias("regions"))
     pieces = (texts.mapInArrow(_pack_texts, "doc_id long, packed binary").join(unclear, "doc_id")
-              .mapInArrow(_region_texts, "part int, doc_id long, start long, text binary"))
+              .mapInArrow(_region_texts(parts), "part int, doc_id long, start long, text binary, digest binary"))
     borders = pieces.repartitionById(parts, "part").mapInArrow(_compared_suffixes, "doc_id long, span long")
-    return (regions.where("part < 0").select("doc_id", "span").union(borders)
+    return (regions.where("part = -1").select("doc_id", "span").union(borders)
             .groupBy("doc_id").agg(F.collect_list("span").alias("cuts")))
 
 

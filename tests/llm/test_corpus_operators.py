@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from readerlens.llm.mixing import mix_sources, mixed_documents
 from readerlens.llm.near_duplicates import near_duplicates
 from readerlens.llm.packing import pack, pack_documents
 from readerlens.llm.quality_classifier import score_quality
-from readerlens.llm.repeated_passages import find_repeated_passages, without_repeated_passages
+from readerlens.llm.repeated_passages import _compared_regions, find_repeated_passages, without_repeated_passages
 from readerlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from readerlens.llm.web_archives import derive_records, page_responses
 
@@ -94,8 +95,8 @@ def test_large_family_of_edited_copies_equals_brute_force(spark):
     assert [r.component_id for r in sorted(near_duplicates(docs).collect())] == _components(links)
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_rows):
-    rows = list({r[0]: r for r in odd_rows}.values())
+def _without_repeats(rows):
+    """Bytes, cut bytes and digest of the rest for each document, by looking every 100-byte string up."""
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -106,11 +107,31 @@ def test_repeated_passages_equal_brute_force(spark, odd_rows):
                 cut[i:i + 100] = True
             seen.add(window)
         expected[doc_id] = (len(data), int(cut.sum()), hashlib.sha256(np.frombuffer(data, np.uint8)[~cut].tobytes()).hexdigest())
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(spark, odd_rows):
+    rows = list({r[0]: r for r in odd_rows}.values())
     docs = spark.createDataFrame(rows, DOCS)
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in find_repeated_passages(docs).collect()} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in find_repeated_passages(docs).collect()} == _without_repeats(rows)
     assert without_repeated_passages(docs).columns == docs.columns
 
 
+def test_regions_of_a_common_anchor_are_dealt_over_tasks():
+    n = 5000
+    lists = {"doc_id": np.arange(n), "span": np.full(n, 150), "place": np.zeros(n, np.int16), "anchor": np.ones(n, np.int64), "region": np.arange(n)}
+    batch = pa.RecordBatch.from_pydict({"part": pa.array([3], pa.int32())} | {k: pa.array([v]) for k, v in lists.items()})
+    assert all(part != 3 for found in _compared_regions(iter([batch])) for part in found["part"].to_pylist())
+
+
+def test_common_phrase_in_different_surroundings_equals_brute_force(spark):
+    """Made-up texts around one phrase; some share more than the phrase."""
+    phrase = _words(7, 18)
+    rows = [(i, f"{_words(i % 9000, 12)} {phrase} {_words(-1 - i % 7000, 12)}") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in find_repeated_passages(docs).collect()} == _without_repeats(rows)
+
+
 def test_mix_holds_the_words_taken(odd_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     words = sum(len((r.text or "").split()) for r in mixed_documents(docs).collect())
