@@ -38,7 +38,7 @@ _TO_DEAL = -2
 _PLACE_BITS = np.uint64(31)
 _SIZE_BITS = 8  # a region has at most 2 * MATCH_BYTES - ANCHOR_BYTES bytes
 _NAME_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])  # these never occur in UTF-8
-_NAME_LENGTH = 6
+_NAME_LENGTH = 9  # enough for all names that fit in 32 bits
 
 
 def anchored_regions(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from readerlens.llm.mixing import mix_sources, mixed_documents
 from readerlens.llm.near_duplicates import near_duplicates
 from readerlens.llm.packing import pack, pack_documents
 from readerlens.llm.quality_classifier import score_quality
-from readerlens.llm.repeated_passages import _compared_regions, find_repeated_passages, without_repeated_passages
+from readerlens.llm.repeated_passages import _compared_regions, _pack_texts, _region_texts, find_repeated_passages, without_repeated_passages
 from readerlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from readerlens.llm.web_archives import derive_records, page_responses
 
@@ -124,6 +124,14 @@ def test_regions_of_a_common_anchor_are_dealt_over_tasks():
     assert all(part != 3 for found in _compared_regions(iter([batch])) for part in found["part"].to_pylist())
 
 
+def test_anchors_have_names_of_their_own():
+    text = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a" * 150]})
+    packed = next(_pack_texts(iter([text])))
+    regions = [{"part": 0, "span": 150, "place": 40, "name": name} for name in (5, 5 + 12**6, 2**31 - 1)]
+    found = next(_region_texts(8)(iter([pa.RecordBatch.from_arrays([*packed.columns, pa.array([regions])], names=["doc_id", "packed", "regions"])])))
+    assert len(set(found["text"].to_pylist())) == 3
+
+
 def test_common_phrase_in_different_surroundings_equals_brute_force(spark):
     """Made-up texts around one phrase; some share more than the phrase."""
     phrase = _words(7, 18)
