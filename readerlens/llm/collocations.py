@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerlens.llm.numbering import numbered
-from readerlens.llm.phrase_filters import QuotientFilter, gaps, merged, mixed, unmixed
+from readerlens.llm.phrase_filters import QuotientFilter, merged, mixed, unmixed
 from readerlens.llm.storage import stored
 from readerlens.llm.text_blocks import text_blocks
 
@@ -63,42 +63,37 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     number += 1
 
 
-def _filters(parts: int):
+def _filters(parts: int, bits: int):
     """Count each block's phrases of frequent words, and cut the filter into parts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1)
                 sequence, known = row.column("sequence").flatten().to_numpy(), row.column("known").flatten()
-                names = np.zeros(int(sequence.max(initial=0)) + 2, np.uint32)
+                names = np.zeros(int(sequence.max(initial=0)) + 1, np.uint32)
                 names[known.field("place").to_numpy() + 1] = known.field("word").to_numpy()
                 words = np.concatenate((names[sequence], np.zeros(2, np.uint32)))
                 pairs = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0))
                 triples = pairs[words[pairs + 2] > 0]
-                phrases = np.zeros((len(pairs) + len(triples), 3), np.uint32)
-                phrases[:, 0], phrases[:, 1] = (words[np.concatenate((pairs, triples)) + k] for k in (0, 1))
-                phrases[len(pairs):, 2] = words[triples + 2]
-                found = QuotientFilter.of(*mixed(phrases), np.ones(len(phrases), np.int64))
-                borders = found.parts(parts)
-                full = np.flatnonzero(np.diff(borders))
-                lists = {"gaps": gaps(found.quotients, borders).view(np.int64), "remainders": found.remainders.view(np.int64), "counts": found.counts}
-                ends = pa.array(np.append(borders[full], len(found.quotients)), pa.int32())
-                yield pa.RecordBatch.from_pydict(
-                    {"part": full.astype(np.int32)} | {k: pa.ListArray.from_arrays(ends, pa.array(v)) for k, v in lists.items()})
+                both = np.concatenate((pairs, triples))
+                third = np.concatenate((np.zeros(len(pairs), np.uint32), words[triples + 2]))
+                found = QuotientFilter.of(*mixed([words[both], words[both + 1], third], bits), np.ones(len(both), np.uint32))
+                packed = [(part, cut.packed(bits)) for part, cut in found.parts(parts, bits)]
+                if packed:
+                    yield pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(
+                        zip(*packed, strict=True), (pa.int32(), pa.binary()), strict=True)], names=["part", "phrases"])
     return counted
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the parts of all filters that lie in this task and keep the frequent phrases."""
-    filters: list[QuotientFilter] = []
-    for batch in batches:
-        for quotients, remainders, counts in zip(*(batch.column(k) for k in ("gaps", "remainders", "counts")), strict=True):
-            filters.append(QuotientFilter(np.cumsum(quotients.values.to_numpy()).view(np.uint64), remainders.values.to_numpy().view(np.uint64),
-                                          counts.values.to_numpy()))
-    for found in merged(filters):
-        often = found.counts >= MIN_COUNT
-        first, second, third = unmixed(found.quotients[often], found.remainders[often]).T
-        yield pa.RecordBatch.from_pydict({"w1": first, "w2": second, "w3": third, "a": found.counts[often]})
+def _frequent(bits: int):
+    """Merge the parts of all filters that lie in a task and keep the frequent phrases."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = [QuotientFilter.unpacked(data.as_py(), bits) for batch in batches for data in batch.column("phrases")]
+        for found in merged(filters):
+            often = found.counts >= MIN_COUNT
+            columns = *unmixed(found.quotients[often], found.remainders[often], bits), found.counts[often]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["w1", "w2", "w3", "a"])
+    return merge
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -147,9 +142,9 @@ def collocations(docs: DataFrame) -> DataFrame:
     known = in_blocks.join(words.select("lang", "text", "word"), ["lang", "text"]).groupBy("block").agg(
         F.collect_list(F.struct("place", "word")).alias("known"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filters = blocks.select("block", "sequence").join(known, "block").mapInArrow(
-        _filters(parts), "part int, gaps array<long>, remainders array<long>, counts array<long>")
-    phrases = stored(filters.repartitionById(parts, "part").mapInArrow(_frequent, "w1 long, w2 long, w3 long, a long"), "phrases")
+    bits = max(int(words.count()).bit_length(), 1)
+    filters = blocks.select("block", "sequence").join(known, "block").mapInArrow(_filters(parts, bits), "part int, phrases binary")
+    phrases = stored(filters.repartitionById(parts, "part").mapInArrow(_frequent(bits), "w1 long, w2 long, w3 long, a long"), "phrases")
 
     scored = _scored(phrases, words)
     triples = phrases.where("w3 > 0")

@@ -1,41 +1,43 @@
 """Counting quotient filters over phrases of two and three words.
 
-A phrase is three 32-bit word numbers, the last of them 0 for two words.  Its 96
-bits are mixed by steps that can be undone, and cut into a 32-bit quotient and a
-64-bit remainder.  A filter holds each phrase once, in the order of quotient and
-remainder, with its count.  Quotients are kept as distances from one to the next,
-remainders in full, so no two phrases are ever taken for one another, and filters
-of several texts are merged by merging sorted lists.
+A phrase is three word numbers, the last of them 0 for two words.  Their bits
+are mixed by steps that can be undone and cut into a quotient, as long as one
+word number, and a remainder, as long as two.  A filter holds each phrase once,
+in the order of quotient and remainder, with its count.  Quotients take next to
+no room, as only the distances between them are kept; remainders are kept in
+full, so no two phrases are ever taken for one another.  Filters of several texts
+are merged like sorted lists.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from readerlens.llm.text_blocks import scrambled
 
 MERGED_AT_ONCE = 1 << 20
-_LOW = np.uint64(2**32 - 1)
-_HALF = np.uint64(32)
 _SALT = np.uint64(0x9E3779B97F4A7C15)
+_WORD = np.uint64(64)
 
 
-def mixed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Quotients and remainders of phrases, given as rows of three numbers below 2**32."""
-    words = words.astype(np.uint64)
-    quotient, remainder = words[:, 0], words[:, 1] << _HALF | words[:, 2]
-    remainder = remainder ^ scrambled(quotient + _SALT)
-    quotient = quotient ^ scrambled(remainder) >> _HALF
-    return quotient, remainder
+def mixed(words: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders of phrases, given as three columns of numbers below 2**bits, at most 2**32."""
+    width = np.uint64(bits)
+    quotient, second, third = (column.astype(np.uint64) for column in words)
+    remainder = (second << width | third) ^ scrambled(quotient + _SALT) >> (_WORD - width - width)
+    return quotient ^ scrambled(remainder) >> (_WORD - width), remainder
 
 
-def unmixed(quotient: np.ndarray, remainder: np.ndarray) -> np.ndarray:
+def unmixed(quotient: np.ndarray, remainder: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The phrases that :func:`mixed` turned into these quotients and remainders."""
-    first = quotient ^ scrambled(remainder) >> _HALF
-    rest = remainder ^ scrambled(first + _SALT)
-    return np.stack((first, rest >> _HALF, rest & _LOW), axis=1).astype(np.int64)
+    width = np.uint64(bits)
+    first = quotient ^ scrambled(remainder) >> (_WORD - width)
+    rest = remainder ^ scrambled(first + _SALT) >> (_WORD - width - width)
+    return first, rest >> width, rest & np.uint64((1 << bits) - 1)
 
 
 @dataclass
@@ -56,32 +58,53 @@ class QuotientFilter:
         first = np.flatnonzero(new)
         return cls(quotients[first], remainders[first], np.add.reduceat(counts, first) if len(first) else counts)
 
-    def parts(self, n: int) -> np.ndarray:
-        """Borders that cut the filter into ``n`` parts by equal ranges of quotients."""
-        ends = -(-(np.arange(n + 1, dtype=np.uint64) << _HALF) // np.uint64(n))
-        return np.searchsorted(self.quotients, ends)
+    def parts(self, n: int, bits: int) -> Iterator[tuple[int, QuotientFilter]]:
+        """Cut the filter by equal ranges of quotients into ``n`` parts; yields those that hold phrases, with their numbers."""
+        ends = np.array([-(-(i << bits) // n) for i in range(n + 1)], np.uint64)
+        borders = np.searchsorted(self.quotients, ends)
+        for part in np.flatnonzero(np.diff(borders)).tolist():
+            span = slice(borders[part], borders[part + 1])
+            yield part, QuotientFilter(self.quotients[span], self.remainders[span], self.counts[span])
 
+    def packed(self, bits: int) -> bytes:
+        """The filter as compressed bytes, with the number of phrases in front."""
+        columns = np.diff(self.quotients, prepend=np.uint64(0)), self.counts, self.remainders
+        data = b"".join(_bytes_apart(c, size) for c, size in zip(columns, _sizes(bits), strict=True))
+        return len(self.counts).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-def gaps(quotients: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Distance of each quotient from the one before, and from 0 at each border."""
-    found = np.diff(quotients, prepend=np.uint64(0))
-    begins = np.unique(borders[borders < len(quotients)])
-    found[begins] = quotients[begins]
-    return found
+    @classmethod
+    def unpacked(cls, data: bytes, bits: int) -> QuotientFilter:
+        n, sizes = int.from_bytes(data[:8], "little"), _sizes(bits)
+        whole = np.frombuffer(pa.decompress(data[8:], n * sum(sizes), "zstd"), np.uint8)
+        gaps, counts, remainders = (_joined(part, n) for part in np.split(whole, np.cumsum(sizes)[:-1] * n))
+        return cls(np.cumsum(gaps, dtype=np.uint64), remainders, counts)
+
+
+def _sizes(bits: int) -> tuple[int, int, int]:
+    """Bytes of a distance, a count and a remainder."""
+    return -(-bits // 8), 4, -(-2 * bits // 8)
+
+
+def _bytes_apart(values: np.ndarray, size: int) -> bytes:
+    """All lowest bytes, then all second ones and so on, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def _joined(data: np.ndarray, n: int) -> np.ndarray:
+    values = np.zeros((n, 8), np.uint8)
+    values[:, :len(data) // max(n, 1)] = data.reshape(-1, n).T
+    return values.view("<u8").ravel()
 
 
-def merged(filters: list[QuotientFilter]):
-    """Merge filters, some quotients at a time; yields filters with rising quotients."""
-    size = sum(len(f.quotients) for f in filters)
-    if not size:
+def merged(filters: list[QuotientFilter]) -> Iterator[QuotientFilter]:
+    """Merge filters that aren't empty, some quotients at a time; yields filters with rising quotients."""
+    if not filters:
         return
-    low = min(f.quotients[0] for f in filters if len(f.quotients))
-    high = max(f.quotients[-1] for f in filters if len(f.quotients)) + np.uint64(1)
-    steps = size // MERGED_AT_ONCE + 1
-    ends = np.linspace(float(low), float(high), steps + 1).astype(np.uint64)
-    ends[0], ends[-1] = low, high
+    steps = sum(len(f.counts) for f in filters) // MERGED_AT_ONCE + 1
+    low, high = min(int(f.quotients[0]) for f in filters), max(int(f.quotients[-1]) for f in filters) + 1
+    ends = np.array([low + (high - low) * i // steps for i in range(steps + 1)], np.uint64)
     borders = [np.searchsorted(f.quotients, ends) for f in filters]
     for i in range(steps):
         spans = [slice(b[i], b[i + 1]) for b in borders]
-        columns = zip(*((f.quotients[s], f.remainders[s], f.counts[s]) for f, s in zip(filters, spans, strict=True)), strict=True)
-        yield QuotientFilter.of(*(np.concatenate(column) for column in columns))
+        yield QuotientFilter.of(*(np.concatenate([getattr(f, name)[span] for f, span in zip(filters, spans, strict=True)])
+                                  for name in ("quotients", "remainders", "counts")))
