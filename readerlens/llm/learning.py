@@ -15,8 +15,8 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str) else doc_id) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, samples: int = SAMPLES_PER_CLASS) -> pa.Table:
-    """Texts and labels to learn from: at most ``samples`` documents of each label.
+def sample_rows(docs: DataFrame, labels: DataFrame, samples: int = SAMPLES_PER_CLASS) -> DataFrame:
+    """Documents to learn from, with ``doc_id``, ``text`` and ``label``: at most ``samples`` of each label.
 
     ``labels`` has ``doc_id`` and ``label``; null labels are left out.  Ids are
     dealt into ``samples`` slots by hash and each slot gives one document, so the
@@ -28,4 +28,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, samples: int = SAMPLES_P
     chosen = (labels.where("label is not null").groupBy("label", slot.alias("slot"))
               .agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label"))
     found = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id")
-    return found.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return found.select("doc_id", "text", "label")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, samples: int = SAMPLES_PER_CLASS) -> pa.Table:
+    """The rows of :func:`sample_rows` in the order of their ids."""
+    return in_order(sample_rows(docs, labels, samples).toArrow())
+
+
+def in_order(sample: pa.Table) -> pa.Table:
+    return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])

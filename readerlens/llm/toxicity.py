@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from readerlens.llm.chain_fields import fit, marginals
-from readerlens.llm.learning import labelled_sample
+from readerlens.llm.learning import in_order, sample_rows
 from readerlens.llm.text_blocks import TextBlock, span_codes, text_blocks
 
 BUCKET_BITS = 18
@@ -133,15 +133,28 @@ def tag_texts(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[np.ndarra
         yield score, pa.ListArray.from_arrays(pa.array(np.searchsorted(tagged, border), pa.int32()), spans)
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all rows of a task; gives no row unless both labels occur."""
+    batches = list(batches)
+    if batches:
+        sample = in_order(pa.Table.from_batches(batches))
+        toxic = sample["label"].to_numpy().astype(bool)
+        if toxic.any() and not toxic.all():
+            model = train(sample["text"].combine_chunks(), toxic)
+            yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "follows": [model.follows.tobytes()],
+                                              "slope": [float(model.slope)], "offset": [float(model.offset)]})
+
+
 def fit_toxicity(labelled_docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of the documents that ``labels`` (``doc_id``, ``label`` 0 or 1) names.
 
-    Without labels of both kinds, the model finds nothing toxic.
+    The sample, a few thousand documents, is learned from in one task, which
+    returns the model.  Without labels of both kinds, the model finds nothing toxic.
     """
-    sample = labelled_sample(labelled_docs, labels, SAMPLES_PER_CLASS)
-    toxic = sample["label"].to_numpy().astype(bool)
-    if toxic.any() and not toxic.all():
-        return train(sample["text"].combine_chunks(), toxic)
+    sample = sample_rows(labelled_docs, labels, SAMPLES_PER_CLASS)
+    found = sample.repartition(1).mapInArrow(_fitted, "weights binary, follows binary, slope double, offset double").first()
+    if found:
+        return ToxicityModel(np.frombuffer(found["weights"], np.float32), np.frombuffer(found["follows"]).reshape(2, 2), found["slope"], found["offset"])
     return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.array([[0.0, -30.0], [0.0, 0.0]]), 1.0, -30.0)
 
 
