@@ -27,8 +27,7 @@ def _micros(text):
 def test_exporting_a_shard_again_replaces_both_tables(spark):
     noon = _micros("2025-10-01T12:00:00")
     good = [_event("20251001", noon + i) for i in range(5)]
-    years_off = _micros("2021-01-01T12:00:00")
-    bad = [_event("20251001", years_off + i, name=None, user=None) for i in range(5)]
+    bad = [_event("20251001", None, user=f"u{i}") for i in range(5)]  # without a timestamp
     mixed = good[:3] + bad[:2]
     out = work_dir(spark, "reexport")
     for rows in (mixed, good, mixed, bad, good):
