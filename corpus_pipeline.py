@@ -3,6 +3,11 @@
 Every stage takes ``(spark, docs, table_root)`` and returns the documents it
 keeps, with the columns it got; the last returns packed pieces.  ``run`` writes
 each stage's result to the shared checkpoint folder before the next one reads it.
+
+Documents have an integer ``doc_id`` without nulls; a null in any other column
+changes nothing.  A null or empty text is never toxic, repeats nothing and has no
+words, so it stays until the mix, which only takes documents with words.  Rows that
+share an id stay or go together.  An empty table gives an empty one in every stage.
 """
 
 from __future__ import annotations

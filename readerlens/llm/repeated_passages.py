@@ -302,7 +302,8 @@ def _remaining_text(text: pd.Series, cuts: pd.Series) -> pd.Series:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from ``text``; a character that is cut in part goes as a whole."""
-    cuts = passage_cuts(docs).withColumnRenamed("doc_id", "cut_doc_id")
-    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_doc_id"], "left")
-    shortened = F.when(F.col("cuts").isNotNull() & F.col("text").isNotNull(), F.pandas_udf(_remaining_text, "string")("text", "cuts")).otherwise(F.col("text"))
-    return joined.withColumn("text", shortened).select(*docs.columns)
+    cuts = passage_cuts(docs).select(F.col("doc_id").alias("cut_doc_id"), "cuts")
+    joined = docs.select(F.struct("*").alias("doc")).join(cuts, F.col("doc.doc_id") == F.col("cut_doc_id"), "left")
+    whole = F.col("doc.text")
+    shortened = F.when(F.col("cuts").isNotNull() & whole.isNotNull(), F.pandas_udf(_remaining_text, "string")(whole, "cuts")).otherwise(whole)
+    return joined.select(*((shortened if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from readerlens.llm.components import connected_components
 from readerlens.llm.embedding_duplicates import near_duplicate_vectors
 from readerlens.llm.jobs import tokenizer_json
@@ -24,6 +25,7 @@ from readerlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from readerlens.llm.web_archives import derive_records, page_responses
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, part string"
+CLASHING = ("position", "first_words", "cuts", "cut_doc_id", "doc", "component")
 
 
 def _words(seed, n):
@@ -194,6 +196,22 @@ def test_toxic_words_are_found_and_clean_rows_stay(spark):
     assert kept.columns == docs.columns and 155 <= kept.count() <= 160
 
 
+def test_stages_keep_the_columns_of_odd_rows(spark, odd_docs, odd_rows, tmp_path):
+    """Extra columns are named like those that the stages work with."""
+    docs = odd_docs.select("*", *(F.lit(1).alias(c) for c in CLASHING))
+    spark.createDataFrame([(5, 0, 0), (9, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    sizes = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for rows in (docs.limit(0), docs):
+            kept = stage(spark, rows, str(tmp_path))
+            assert kept.columns == docs.columns, name
+            sizes.append(kept.count())
+    assert sizes[::2] == [0] * 4 and all(sizes[1::2])
+    pieces = corpus_pipeline.pack(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r[0] for r in odd_rows}
+    assert corpus_pipeline.pack(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
 def _components(links):
     """The smallest row that each row is connected with, by a matrix of links."""
     least = np.arange(len(links))
