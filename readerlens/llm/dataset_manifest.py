@@ -39,7 +39,7 @@ class Manifest:
 
     ``leaves`` has ``doc_id``, ``copy`` (which of the rows with this id), ``tree``
     (the language's), ``position`` in it and the ``leaf`` digest.  ``languages``
-    has each ``tree`` and its ``position`` under the root.  ``records`` lead from
+    has each ``tree`` and its ``position`` under the ``top``.  ``records`` lead from
     digests to children within languages, ``top_records`` from the root to the
     languages, the lowest first.  ``root`` is None for a dataset without rows.
     """
@@ -108,7 +108,7 @@ def build_manifest(docs: DataFrame) -> Manifest:
     languages = numbered(tops.select(F.lit("").alias("top"), "tree", "digest"), "top", "tree")
     top_records, root = _joined(languages.select(F.lit("").alias("tree"), "position", "digest"))
     found = root.first()
-    return Manifest(leaves, languages.select("tree", "position"), records, top_records, found and found["digest"])
+    return Manifest(leaves, languages.select("top", "tree", "position"), records, top_records, found and found["digest"])
 
 
 def _picked(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,7 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
             nodes = _descended(nodes, records[height], prefixes.withColumn("request", F.lit(True)) if height else asked)
         return nodes
 
-    languages = manifest.languages.select(F.lit("").alias("tree"), "position", F.col("tree").alias("request"))
+    languages = manifest.languages.select(F.col("top").alias("tree"), "position", F.col("tree").alias("request"))
     tops = descend(nodes, manifest.top_records, languages)
     tops = tops.select(F.col("request").alias("tree"), F.lit(0).cast("long").alias("position"), "digest", F.col("digest").alias("subroot"), "proof")
     return descend(tops, manifest.records, requests).select("request", "digest", "subroot", "proof")
