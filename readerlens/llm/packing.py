@@ -97,6 +97,19 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _pools(texts: pa.Array, encode: WordEncoder, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ids of about ``POOL_BYTES`` of text at a time: the first text's row, all ids, and the border of each text in them."""
+    first, size, found = 0, 0, []
+    for block in text_blocks(texts):
+        found.append(encode(block, end_id))
+        size += len(block.data)
+        if size >= POOL_BYTES or block.first + len(block) == len(texts):
+            ids = np.concatenate([ids for ids, _ in found])
+            borders = np.cumsum(np.concatenate([[0], *(np.diff(borders) for _, borders in found)]))
+            yield first, ids, borders
+            first, size, found = block.first + len(block), 0, []
+
+
 def pack(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place documents of these lengths into windows without padding.
 
@@ -169,8 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
         encode = word_encoder(tokenizer_json)
         next_window = next_step = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in text_blocks(batch.column(1), POOL_BYTES):
-                ids, borders = encode(block, end_id)
+            for row, ids, borders in _pools(batch.column(1), encode, end_id):
                 lengths = np.diff(borders)
                 pieces, sizes = pack(lengths)
                 doc, start, length, window, offset = pieces.T
@@ -179,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, with_ids:
                 spans = list(zip(first.tolist(), (first + length).tolist(), strict=True))
                 little = np.ascontiguousarray(ids, "<u4")
                 columns = {
-                    "doc_id": batch.column(0).slice(block.first, len(block)).take(pa.array(doc)), "start": start, "length": length,
+                    "doc_id": batch.column(0).slice(row, len(lengths)).take(pa.array(doc)), "start": start, "length": length,
                     "ids_crc32": np.fromiter((zlib.crc32(little[a:b]) for a, b in spans), np.int64, len(spans)),
                     "doc_tokens": lengths[doc], "sequence_id": next_window + window, "offset": offset,
                     "window_size": sizes[window], "step_id": next_step + steps[window],
