@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 _STRIDE = 64
+_FITTED_AT_ONCE = 1 << 17  # positions, give or take a sequence
 
 
 def _running(matrices: np.ndarray, vector: np.ndarray) -> np.ndarray:
@@ -85,6 +86,21 @@ def best_labels(scores: np.ndarray, begins: np.ndarray, follows: np.ndarray) ->
     return labels
 
 
+def _spans(begins: np.ndarray) -> list[slice]:
+    """Cut sequences into runs of whole ones, to work on some at a time."""
+    starts = np.append(np.flatnonzero(begins), len(begins))
+    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, len(begins) + _FITTED_AT_ONCE, _FITTED_AT_ONCE).clip(max=len(begins)))])
+    return [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def feature_marginals(weights: np.ndarray, features: np.ndarray, begins: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Like :func:`marginals`, with scores from the weights of each position's features."""
+    found = np.zeros(len(features))
+    for span in _spans(begins):
+        found[span] = marginals(weights[features[span]].sum(axis=1), begins[span], follows)
+    return found
+
+
 def fit(features: np.ndarray, n_features: int, labels: np.ndarray, begins: np.ndarray,
         rounds: int = 40, rate: float = 0.5, decay: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Learn a weight per feature and the table of following labels from labelled sequences.
@@ -95,12 +111,14 @@ def fit(features: np.ndarray, n_features: int, labels: np.ndarray, begins: np.nd
     """
     weights, follows = np.zeros(n_features), np.zeros((2, 2))
     seen, seen_follows = np.full(n_features, 1e-8), np.full((2, 2), 1e-8)
-    flat, inner = features.ravel(), np.flatnonzero(~begins)
+    inner = np.flatnonzero(~begins)
     pairs = np.bincount(labels[inner - 1] * 2 + labels[inner], minlength=4).reshape(2, 2)
     for _ in range(rounds):
-        scores = weights[features].sum(axis=1)
-        expected = marginals(scores, begins, follows)
-        gradient = np.bincount(flat, np.repeat(labels - expected, features.shape[1]), n_features) - decay * weights
+        expected = feature_marginals(weights, features, begins, follows)
+        gradient = -decay * weights
+        for span in _spans(begins):
+            missed = np.repeat(labels[span] - expected[span], features.shape[1])
+            gradient += np.bincount(features[span].ravel(), missed, n_features)
         seen += gradient**2
         weights += rate * gradient / np.sqrt(seen)
         before, here = expected[inner - 1], expected[inner]

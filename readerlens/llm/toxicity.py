@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from readerlens.llm.chain_fields import fit, marginals
+from readerlens.llm.chain_fields import feature_marginals, fit, marginals
 from readerlens.llm.learning import in_order, sample_rows
 from readerlens.llm.text_blocks import TextBlock, span_codes, text_blocks
 
@@ -57,15 +57,19 @@ def _token_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, ends, (found * _MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), begins
 
 
-def _toxic_features(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Mark the features that tell toxic documents from others.
+def _document_features(features: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Each document's different features but the endings, as document times the number of buckets plus feature."""
+    kinds = features[:, :len(BEGINNINGS) + 1]
+    return np.unique(np.repeat(doc, kinds.shape[1]).astype(np.int64) * (1 << BUCKET_BITS) + kinds.ravel())
+
+
+def _toxic_features(pairs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """From pairs of :func:`_document_features`, mark the features that tell toxic documents from others.
 
     Common ones are all marked.  For documents without any, the feature that
     explains most of them is picked, again and again.
     """
     size = 1 << BUCKET_BITS
-    kinds = features[:, :len(BEGINNINGS) + 1]
-    pairs = np.unique(np.repeat(doc, kinds.shape[1]).astype(np.int64) * size + kinds.ravel())
     in_doc, feature = pairs // size, pairs % size
     clean = np.bincount(feature[~toxic[in_doc]], minlength=size)
     dirty = np.bincount(feature[toxic[in_doc]], minlength=size)
@@ -92,17 +96,19 @@ def _expected_toxic(probability: np.ndarray, border: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Label the tokens of the sample, fit the field to them and calibrate the document score."""
-    found = []
+    found, pairs = [], []
     for block in text_blocks(texts):
         starts, _, features, begins = _token_features(block)
-        found.append((features, begins, np.diff(block.counts_before(starts))))
+        n_tokens = np.diff(block.counts_before(starts))
+        found.append((features, begins, n_tokens))
+        pairs.append(_document_features(features, np.repeat(np.arange(len(block)) + block.first, n_tokens)))
     features, begins, n_tokens = (np.concatenate(column) for column in zip(*found, strict=True))
     border = np.concatenate(([0], np.cumsum(n_tokens)))
     doc = np.repeat(np.arange(len(n_tokens)), n_tokens)
-    chosen = _toxic_features(features, doc, toxic)
+    chosen = _toxic_features(np.concatenate(pairs), toxic)
     tags = (chosen[features[:, :len(BEGINNINGS) + 1]].any(axis=1) & toxic[doc]).astype(np.int64)
     weights, follows = fit(features, 1 << BUCKET_BITS, tags, begins)
-    amount = _expected_toxic(marginals(weights[features].sum(axis=1), begins, follows), border)
+    amount = _expected_toxic(feature_marginals(weights, features, begins, follows), border)
     slope, offset = 1.0, 0.0
     for _ in range(2000):
         error = toxic - 1 / (1 + np.exp(-slope * amount - offset))
