@@ -7,6 +7,7 @@ from readerlens.config import ReportWindow
 from readerlens.operators import approx as A
 from readerlens.operators import comparisons as C
 from readerlens.operators import sequences as S
+from readerlens.operators import recommendations as R
 from readerlens.operators import traffic as T
 from readerlens.operators.prediction import first_week_features, fit_return_model
 from readerlens.plans.site import FLAT_EVENTS_SQL, W, _content_case, raw_events, window_events
@@ -65,6 +66,13 @@ def predict_user_return(spark, root, out: str | None = None):
     return fit_return_model(spark.read.parquet(f"{out}/features"))
 
 
+def recommend_pages(spark, root, out: str | None = None):
+    """Recommendations for all identified users; their different pages are written to ``out`` once, as they are read several times."""
+    out = out or work_dir(spark, "viewed-pages")
+    R.viewed_pages(window_events(spark, root)).write.parquet(out)
+    return R.recommend_pages(spark.read.parquet(out))
+
+
 def session_count_audit(spark, root):
     return C.session_count_audit(window_events(spark, root))
 
@@ -154,6 +162,20 @@ SELECT file_name, content_category, count(*) AS downloads, count(DISTINCT user_p
         FROM site_events WHERE event_name = 'file_download'))
 GROUP BY 1, 2"""
 
+RECOMMEND_PAGES_SQL = f"""{_EV},
+v AS (SELECT DISTINCT user_pseudo_id AS u, regexp_extract(page_url, '^[^?#]*') AS p FROM ev
+      WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND page_url IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM v GROUP BY p),
+b AS (SELECT a.p, b.p AS q, count(*) AS both_viewed FROM v a JOIN v b USING (u) WHERE a.p <> b.p GROUP BY 1, 2),
+s AS (SELECT b.p, b.q, floor(both_viewed / sqrt(x.n::DOUBLE * y.n) * 1000000 + 0.5)::BIGINT AS sim
+      FROM b JOIN n x ON b.p = x.p JOIN n y ON b.q = y.p),
+k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY p ORDER BY sim DESC, q) <= 20),
+c AS (SELECT v.u, k.q AS page, sum(k.sim) AS score FROM v JOIN k USING (p)
+      WHERE NOT EXISTS (SELECT 1 FROM v w WHERE w.u = v.u AND w.p = k.q) GROUP BY 1, 2)
+SELECT u AS user_pseudo_id, row_number() OVER (PARTITION BY u ORDER BY score DESC, page)::INTEGER AS rank, page,
+  score / 1000000 AS score
+FROM c WHERE score > 0 QUALIFY row_number() OVER (PARTITION BY u ORDER BY score DESC, page) <= 10"""
+
 _PAIR = "(user_pseudo_id, session_id)"
 _AUDITED = [
     ("content_performance", "event_name = 'page_view' AND page_title IS NOT NULL", "page_title", "page_url", "NULL"),
