@@ -6,11 +6,12 @@ from __future__ import annotations
 from readerlens.config import ReportWindow
 from readerlens.operators import approx as A
 from readerlens.operators import comparisons as C
+from readerlens.operators import returning
 from readerlens.operators import sequences as S
 from readerlens.operators import recommendations as R
 from readerlens.operators import traffic as T
 from readerlens.operators.prediction import first_week_features, fit_return_model
-from readerlens.plans.site import FLAT_EVENTS_SQL, W, _content_case, raw_events, window_events
+from readerlens.plans.site import FLAT_EVENTS_SQL, W, _channel_case, _content_case, raw_events, window_events
 from readerlens.sources.workdir import work_dir
 
 
@@ -73,6 +74,21 @@ def recommend_pages(spark, root, out: str | None = None):
     return R.recommend_pages(spark.read.parquet(out))
 
 
+def audience_overlap(spark, root, out: str | None = None):
+    """Shared users of all pairs of monthly channel audiences, from daily summaries stored under ``out``."""
+    out = out or work_dir(spark, "audience-summaries")
+    A.audience_summaries(window_events(spark, root)).write.parquet(out)
+    return A.audience_overlap(spark.read.parquet(out))
+
+
+def time_to_return(spark, root):
+    return returning.time_to_return(returning.visitor_waits(window_events(spark, root), W.start_date, W.end_date))
+
+
+def peak_concurrent_sessions(spark, root):
+    return returning.peak_concurrent_sessions(sessionize_by_inactivity(spark, root))
+
+
 def session_count_audit(spark, root):
     return C.session_count_audit(window_events(spark, root))
 
@@ -162,6 +178,41 @@ SELECT file_name, content_category, count(*) AS downloads, count(DISTINCT user_p
         FROM site_events WHERE event_name = 'file_download'))
 GROUP BY 1, 2"""
 
+TIME_TO_RETURN_SQL = f"""{_EV},
+c AS (SELECT user_pseudo_id, event_timestamp, {_DAY} AS day,
+        CASE WHEN acquisition_source IS NOT NULL THEN {_channel_case('acquisition_source', 'acquisition_medium')} END AS g
+      FROM ev WHERE event_name = 'first_visit' AND user_pseudo_id IS NOT NULL),
+f AS (SELECT user_pseudo_id, g AS channel_group, day FROM c
+      QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp, g NULLS LAST) = 1),
+s AS (SELECT user_pseudo_id, {_DAY} AS day FROM ev WHERE event_name = 'session_start'),
+w AS (SELECT f.user_pseudo_id, channel_group, min(s.day) IS NOT NULL AS back,
+        date_diff('day', f.day, coalesce(min(s.day), DATE '{W.end_date}')) AS days
+      FROM f LEFT JOIN s ON f.user_pseudo_id = s.user_pseudo_id AND s.day > f.day AND s.day <= DATE '{W.end_date}'
+      WHERE f.day >= DATE '{W.start_date}' AND f.day < DATE '{W.end_date}' GROUP BY f.user_pseudo_id, channel_group, f.day),
+r AS (SELECT DISTINCT channel_group, days AS day FROM w WHERE back),
+t AS (SELECT r.channel_group, r.day, count(*) AS at_risk, count(*) FILTER (WHERE w.back AND w.days = r.day) AS returned
+      FROM r JOIN w ON r.channel_group IS NOT DISTINCT FROM w.channel_group AND w.days >= r.day GROUP BY 1, 2)
+SELECT channel_group, day::INTEGER AS day, at_risk, returned,
+  product(1 - returned / at_risk) OVER (PARTITION BY channel_group ORDER BY day) AS not_returned_share FROM t"""
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""WITH s AS (SELECT session_start AS a, session_end AS b FROM ({SESSIONIZE_BY_INACTIVITY_SQL})),
+h AS (SELECT a, b, unnest(generate_series(date_trunc('hour', a), date_trunc('hour', b), INTERVAL 1 HOUR)) AS hour_start FROM s),
+i AS (SELECT DISTINCT hour_start, greatest(a, hour_start) AS t FROM h),
+n AS (SELECT i.hour_start, i.t, count(*) AS n FROM i JOIN h ON h.hour_start = i.hour_start AND h.a <= i.t AND h.b >= i.t GROUP BY 1, 2)
+SELECT hour_start, (SELECT count(*) FROM h WHERE h.hour_start = n.hour_start) AS open_sessions, max(n) AS peak_sessions,
+  arg_min(t, (-n, t)) AS peak_at
+FROM n GROUP BY hour_start"""
+
+AUDIENCE_OVERLAP_SQL = f"""{_EV},
+u AS (SELECT DISTINCT date_trunc('month', event_date)::DATE AS month,
+        {_channel_case('acquisition_source', 'acquisition_medium')} AS channel, user_pseudo_id AS u
+      FROM ev WHERE event_date IS NOT NULL AND acquisition_source IS NOT NULL AND user_pseudo_id IS NOT NULL),
+g AS (SELECT month, channel, list(u) AS users FROM u GROUP BY 1, 2)
+SELECT a.month AS month_a, a.channel AS channel_a, b.month AS month_b, b.channel AS channel_b,
+  len(a.users) AS users_a, len(b.users) AS users_b, len(list_intersect(a.users, b.users)) AS shared,
+  len(a.users) + len(b.users) - len(list_intersect(a.users, b.users)) AS combined
+FROM g a JOIN g b ON (a.month, a.channel) < (b.month, b.channel)"""
+
 RECOMMEND_PAGES_SQL = f"""{_EV},
 v AS (SELECT DISTINCT user_pseudo_id AS u, regexp_extract(page_url, '^[^?#]*') AS p FROM ev
       WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND page_url IS NOT NULL),
