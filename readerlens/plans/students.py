@@ -14,6 +14,7 @@ from readerlens.operators import participation_model as M
 from readerlens.operators import programme as P
 from readerlens.operators import reading_habits as H
 from readerlens.operators import sign_ins as S
+from readerlens.operators.unusual_days import unusual_reading_days as mark_unusual_days
 from readerlens.plans.programme import CLEAN_STUDENTS_SELECT
 from readerlens.plans.site import FLAT_EVENTS_SQL, window_events
 from readerlens.sources.tables import read_table, table_path
@@ -81,6 +82,13 @@ def predict_participation(spark: SparkSession, root: str, out: str | None = None
     return M.predict_participation(spark.read.parquet(f"{out}/features"))
 
 
+def unusual_reading_days(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Unusual days of each governorate; its daily activities are written to ``out`` once, as they are read several times."""
+    out = out or work_dir(spark, "daily-reading")
+    participation.reading_participation(read_table(spark, root, "reading_activities"), _students(spark, root)).write.parquet(out)
+    return mark_unusual_days(spark.read.parquet(out))
+
+
 def stream_reading_participation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the stream over the activities present now; a later run with the same
     ``out`` picks up new files only."""
@@ -160,3 +168,18 @@ SELECT activity_date, gov_id, count(*) AS activities, count(DISTINCT a.student_i
 FROM (SELECT DISTINCT activity_id, student_id, activity_date, minutes FROM reading_activities) a
 LEFT JOIN ({CLEAN_STUDENTS_SELECT}) s ON s.student_id = a.student_id
 GROUP BY ALL"""
+
+UNUSUAL_READING_DAYS_SQL = f"""
+WITH p AS (SELECT activity_date, gov_id, activities FROM ({STREAM_READING_PARTICIPATION_SQL})),
+c AS (SELECT g.gov_id, d::DATE AS activity_date FROM (SELECT DISTINCT gov_id FROM p) g,
+        (SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY)) AS d FROM p)),
+a AS (SELECT c.*, coalesce(p.activities, 0) AS activities FROM c LEFT JOIN p
+      ON c.activity_date = p.activity_date AND c.gov_id IS NOT DISTINCT FROM p.gov_id),
+t AS (SELECT *, median(activities) OVER (PARTITION BY gov_id ORDER BY activity_date ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)::DOUBLE AS trend
+      FROM a),
+e AS (SELECT *, trend * coalesce(median(CASE WHEN trend > 0 THEN activities / trend END)
+                                 OVER (PARTITION BY gov_id, dayofweek(activity_date)), 0) AS expected FROM t),
+r AS (SELECT *, round(sqrt(activities) - sqrt(expected), 6) AS rest FROM e),
+m AS (SELECT *, abs(rest - median(rest) OVER (PARTITION BY gov_id)) AS distance FROM r)
+SELECT gov_id, activity_date, activities, expected,
+  distance > 2 AND distance > 5 * median(distance) OVER (PARTITION BY gov_id) AS unusual FROM m"""
