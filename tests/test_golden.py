@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from readerlens.config import ReportWindow
 from readerlens.operators import models as M
@@ -69,6 +70,18 @@ def test_segments(ev):
     assert cor == {"u1": 11.7, "u2": 5.74, "u3": 7.02}
 
 
+def test_segment_means_per_event_and_per_user(ev):
+    """A made-up fifth visitor with one event of four minutes joins u2, who has two events and one minute in all."""
+    fifth = ev.where("user_pseudo_id = 'u2' and event_name = 'page_view'").withColumn("user_pseudo_id", F.lit("u5")).withColumn(
+        "engagement_time_msec", F.lit(240_000).cast("long"))
+    for corrected, minutes in ((False, 2.0), (True, 2.5)):
+        found = {r.user_segment: r for r in R.report_user_segments(ev.union(fifth), corrected=corrected).collect()}
+        r = found["One-Time Visitor"]
+        assert (r.segment_size, r.avg_active_days, r.avg_sessions, r.avg_engagement_minutes, r.acquisition_channels) == (2, 1.0, 1.0, minutes, 1)
+        r = found["Inactive"]
+        assert (r.segment_size, r.avg_active_days, r.avg_sessions, r.avg_engagement_minutes, r.avg_engagement_score) == (1, 2.0, 2.0, 3.0, 27.5)
+
+
 def test_executive_summary(ev):
     r = R.report_executive_summary(ev).first()
     assert (r.total_active_users, r.total_new_users, r.total_sessions, r.total_page_views) == (3, 2, 2, 5)
@@ -89,7 +102,10 @@ def test_content_and_retention(ev):
     content = M.content_performance(ev)
     rows = R.report_content_performance(ev, content, WINDOW).collect()
     assert len(rows) == 2
-    assert {r.page_title: r.seconds_since_last_view for r in rows}["Library"] == 1_731_600
+    assert {r.page_title: r.seconds_since_last_view for r in rows} == {"Library": 1_731_600, "Student login": 1_864_680}
+    # Both addresses of the library page have one view of a minute, so they share a row.
+    assert {r.page_title: (r.total_views, r.unique_viewers, r.avg_time_minutes, r.views_per_user) for r in rows} == {
+        "Library": (1, 1, 1.0, 1.0), "Student login": (1, 1, 2.0, 1.0)}
     cohorts = M.user_retention_cohorts(M.user_first_visit(ev), M.user_daily_activity(ev))
     r = R.report_retention(cohorts, WINDOW).first()
     assert (str(r.cohort_date), r.cohort_size, r.day_1_retention, r.day_7_retention, r.day_30_retention) == (
