@@ -72,3 +72,29 @@ def recommend_pages(views: DataFrame) -> DataFrame:
     best = Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "page")
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED)
             .select("user_pseudo_id", "rank", "page", (F.col("score") / MILLION).alias("score")))
+
+
+def regional_views(ev: DataFrame, governorates: DataFrame, country: str = "Egypt") -> DataFrame:
+    """How often each user viewed each page from each governorate, by the region that the export names."""
+    seen = ev.where(is_event(PAGE_VIEW) & (F.col("country") == country) & F.col("user_pseudo_id").isNotNull() & F.col("page_url").isNotNull())
+    counted = seen.groupBy("region", page_path("page_url").alias("page"), "user_pseudo_id").agg(F.count("*").alias("views"))
+    return counted.join(governorates.select("gov_id", F.col("web_region").alias("region")), "region").drop("region")
+
+
+def regional_page_preferences(views: DataFrame, more_than: int = 10) -> DataFrame:
+    """How much more popular each page is in a governorate than in the country.
+
+    ``views`` comes from :func:`regional_views`.  A page's share of the
+    governorate's users is divided by its share of all users; users seen in several
+    governorates count in each, but once in the country.  Pages with up to
+    ``more_than`` views in a governorate aren't listed for it.
+    """
+    users = F.count_distinct("user_pseudo_id")
+    local = views.groupBy("gov_id", "page").agg(F.sum("views").alias("views"), users.alias("viewers")).where(F.col("views") > more_than)
+    everyone = views.agg(users).first()[0]
+    shares = (local.join(views.groupBy("gov_id").agg(users.alias("gov_users")), "gov_id")
+              .join(views.groupBy("page").agg(users.alias("page_users")), "page")
+              .withColumn("local_share", F.col("viewers") / F.col("gov_users"))
+              .withColumn("national_share", F.col("page_users") / F.lit(everyone)))
+    return shares.select("gov_id", "page", "views", "viewers", "local_share", "national_share",
+                         (F.col("local_share") / F.col("national_share")).alias("preference"))

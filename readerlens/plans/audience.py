@@ -6,12 +6,14 @@ from __future__ import annotations
 from readerlens.config import ReportWindow
 from readerlens.operators import approx as A
 from readerlens.operators import comparisons as C
+from readerlens.operators import journeys as J
 from readerlens.operators import returning
 from readerlens.operators import sequences as S
 from readerlens.operators import recommendations as R
 from readerlens.operators import traffic as T
 from readerlens.operators.prediction import first_week_features, fit_return_model
 from readerlens.plans.site import FLAT_EVENTS_SQL, W, _channel_case, _content_case, raw_events, window_events
+from readerlens.sources.tables import read_table
 from readerlens.sources.workdir import work_dir
 
 
@@ -74,6 +76,27 @@ def recommend_pages(spark, root, out: str | None = None):
     return R.recommend_pages(spark.read.parquet(out))
 
 
+def regional_page_preferences(spark, root, out: str | None = None):
+    """Pages that governorates favour; the views behind them are written to ``out`` once, as they are counted in four ways."""
+    out = out or work_dir(spark, "regional-views")
+    R.regional_views(window_events(spark, root), read_table(spark, root, "governorates")).write.parquet(out)
+    return R.regional_page_preferences(spark.read.parquet(out))
+
+
+def pages_leading_to_registration(spark, root, out: str | None = None):
+    """From which titles visitors go on to register; moves between titles and the shares found on the way are written under ``out``."""
+    out = out or work_dir(spark, "registration")
+    J.title_moves(window_events(spark, root)).write.parquet(f"{out}/moves")
+    return J.pages_leading_to_registration(spark.read.parquet(f"{out}/moves"), out)
+
+
+def reading_journeys(spark, root, out: str | None = None):
+    """Series of pages that many sessions follow; each session's different views are written under ``out`` once."""
+    out = out or work_dir(spark, "journeys")
+    J.viewed_in_sessions(window_events(spark, root)).write.parquet(f"{out}/views")
+    return J.reading_journeys(spark.read.parquet(f"{out}/views"), out)
+
+
 def audience_overlap(spark, root, out: str | None = None):
     """Shared users of all pairs of monthly channel audiences, from daily summaries stored under ``out``."""
     out = out or work_dir(spark, "audience-summaries")
@@ -227,6 +250,29 @@ SELECT u AS user_pseudo_id, row_number() OVER (PARTITION BY u ORDER BY score DES
   score / 1000000 AS score
 FROM c WHERE score > 0 QUALIFY row_number() OVER (PARTITION BY u ORDER BY score DESC, page) <= 10"""
 
+# Each session is followed from left to right, with the earliest end of every series.
+_JOURNEY_STEPS = "".join(f""",
+s{n} AS (SELECT s{n - 1}.* EXCLUDE (t), v.page AS page_{n}, min(v.t) AS t FROM s{n - 1} JOIN v USING (u, s)
+         WHERE v.t > s{n - 1}.t AND v.page NOT IN ({", ".join(f"page_{i}" for i in range(1, n))}) GROUP BY ALL)""" for n in (2, 3, 4))
+READING_JOURNEYS_SQL = f"""{_EV},
+v AS (SELECT DISTINCT user_pseudo_id AS u, session_id AS s, regexp_extract(page_url, '^[^?#]*') AS page,
+        (event_timestamp, regexp_extract(page_url, '^[^?#]*')) AS t FROM ev
+      WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL AND page_url IS NOT NULL),
+s1 AS (SELECT u, s, page AS page_1, min(t) AS t FROM v GROUP BY ALL){_JOURNEY_STEPS},
+j AS (SELECT page_1, page_2, NULL AS page_3, NULL AS page_4 FROM s2 UNION ALL SELECT page_1, page_2, page_3, NULL FROM s3
+      UNION ALL SELECT page_1, page_2, page_3, page_4 FROM s4)
+SELECT *, count(*) AS sessions, count(*) / (SELECT count(DISTINCT (u, s)) FROM v) * 100 AS share
+FROM j GROUP BY ALL HAVING count(*) * 200 >= (SELECT count(DISTINCT (u, s)) FROM v)"""
+
+REGIONAL_PAGE_PREFERENCES_SQL = f"""{_EV},
+v AS (SELECT gov_id, regexp_extract(page_url, '^[^?#]*') AS page, user_pseudo_id AS u FROM ev JOIN governorates ON region = web_region
+      WHERE event_name = 'page_view' AND country = 'Egypt' AND user_pseudo_id IS NOT NULL AND page_url IS NOT NULL),
+p AS (SELECT gov_id, page, count(*) AS views, count(DISTINCT u) AS viewers,
+        count(DISTINCT u) / (SELECT count(DISTINCT u) FROM v w WHERE w.gov_id = v.gov_id) AS local_share,
+        (SELECT count(DISTINCT u) FROM v w WHERE w.page = v.page) / (SELECT count(DISTINCT u) FROM v) AS national_share
+      FROM v GROUP BY gov_id, page)
+SELECT *, local_share / national_share AS preference FROM p WHERE views > 10"""
+
 _PAIR = "(user_pseudo_id, session_id)"
 _AUDITED = [
     ("content_performance", "event_name = 'page_view' AND page_title IS NOT NULL", "page_title", "page_url", "NULL"),
