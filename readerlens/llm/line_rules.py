@@ -4,6 +4,10 @@ A linear-chain conditional random field labels each line as content or
 boilerplate from how the line looks and how its neighbours are labelled.  The
 likeliest label sequence, by the Viterbi algorithm, gives the share of words in
 content lines, which decides whether the document stays.
+
+Labels are given for documents, not lines.  The lines to learn from are labelled
+by looks that many bad documents have and hardly any good ones, wherever such a
+line stands.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
 SAMPLES_PER_CLASS = 1500
 LEVELS = 8
+TELLING_SHARE = 0.02  # of bad documents have a line that looks so
+MAX_GOOD_SHARE = 0.1  # good documents with such a line for each bad one, both as shares
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -110,13 +116,28 @@ def _begins(doc: np.ndarray) -> np.ndarray:
     return np.concatenate(([True], doc[1:] != doc[:-1]))[:len(doc)]
 
 
+def boilerplate_looks(lines: Lines, good: np.ndarray) -> np.ndarray:
+    """For each feature, whether it tells boilerplate: common in bad documents and rare in good ones."""
+    size = lines.features.shape[1] * LEVELS
+    pairs = np.unique(np.repeat(lines.doc, lines.features.shape[1]) * size + lines.features.ravel())
+    in_good, feature = good[pairs // size], pairs % size
+    good_share = np.bincount(feature[in_good], minlength=size) / good.sum()
+    bad_share = np.bincount(feature[~in_good], minlength=size) / (~good).sum()
+    return (bad_share >= TELLING_SHARE) & (good_share <= MAX_GOOD_SHARE * bad_share)
+
+
 def train(texts: pa.Array, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field to sample documents: lines of good ones are content, lines of the others boilerplate."""
+    """Label the lines of sample documents as content (1) or boilerplate (0) and fit the field to them."""
     (block,) = text_blocks(texts, block_bytes=2**62)
     lines, _ = document_lines(block)
-    n_features = lines.features.max(initial=0) + 1
-    return fit(lines.features, max(n_features, lines.features.shape[1] * LEVELS), good[lines.doc].astype(np.int64),
-               _begins(lines.doc), rounds=200)
+    content = ~boilerplate_looks(lines, good)[lines.features].any(axis=1)
+    return fit(lines.features, lines.features.shape[1] * LEVELS, content.astype(np.int64), _begins(lines.doc), rounds=200)
+
+
+def content_lines(lines: Lines, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The likeliest labels of a block's lines: 1 for content, 0 for boilerplate."""
+    weights, follows = model
+    return best_labels(weights[lines.features].sum(axis=1), _begins(lines.doc), follows)
 
 
 def apply_line_rules(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,10 +153,10 @@ def apply_line_rules(docs: DataFrame, labelled_docs: DataFrame, labels: DataFram
     * ``content_share``: the share of words in lines labelled as content;
     * ``kept``: the base rules hold and at least half the words are content.
 
-    ``labels`` (``doc_id``, ``label`` 0 or 1) names documents of
-    ``labelled_docs`` with good (1) and bad lines to learn from; without both
-    kinds every line counts as content.  Null and empty texts have no words and
-    fail.
+    ``labels`` (``doc_id``, ``label`` 0 or 1) names good (1) and bad documents of
+    ``labelled_docs`` to learn from; without both kinds every line counts as
+    content.  Null and empty texts have no words and fail.  Rows that repeat are
+    judged one by one, and an empty table gives an empty table.
     """
     sample = labelled_sample(labelled_docs, labels, SAMPLES_PER_CLASS)
     good = sample["label"].to_numpy().astype(bool)
@@ -145,10 +166,7 @@ def apply_line_rules(docs: DataFrame, labelled_docs: DataFrame, labels: DataFram
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 lines, counts = document_lines(block)
-                content = np.ones(len(lines.doc))
-                if model:
-                    weights, follows = model
-                    content = best_labels(weights[lines.features].sum(axis=1), _begins(lines.doc), follows)
+                content = content_lines(lines, model) if model else np.ones(len(lines.doc))
                 share = np.bincount(lines.doc, lines.words * content, len(block)) / np.maximum(counts["n_words"], 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(share)],
