@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from readerlens.llm.line_rules import apply_line_rules
 from readerlens.llm.mixing import mix_sources, mixed_documents
 from readerlens.llm.near_duplicates import near_duplicates
 from readerlens.llm.packing import pack, pack_documents
+from readerlens.llm.projection_forest import fit_forest, leaves_of, unit_vectors
 from readerlens.llm.quality_classifier import score_quality
 from readerlens.llm.repeated_passages import _compared_regions, _pack_texts, _region_texts, find_repeated_passages, without_repeated_passages
 from readerlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
@@ -263,3 +265,16 @@ def test_archive_records_are_linked(spark):
     text, facts = records[1, "conversion"], records[1, "metadata"]
     assert text.refers_to == facts.refers_to == text.source_headers["WARC-Record-ID"] != text.record_id
     assert text.source_digest == "sha1:" + hashlib.sha1(pages.collect()[0].html.encode()).hexdigest() and '"/c"' in facts.content
+
+
+def test_trees_bring_near_vectors_together():
+    """Of made-up vectors in 64 dimensions, those with a near copy meet it in some leaf, and leaves stay small."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(8000, 64))
+    vectors[4000:] = vectors[:4000] + rng.normal(size=(4000, 64)) * 0.19
+    unit = unit_vectors(list(vectors))
+    near = (unit[:4000] * unit[4000:]).sum(axis=1) >= 0.98
+    found = [set(leaves) for leaves in leaves_of(unit, np.full(8000, 8000), fit_forest(unit, 0.98), 512)]
+    met = np.array([bool(a & b) for a, b in zip(found[:4000], found[4000:], strict=True)])
+    assert near.sum() > 1000 and met[near].mean() > 0.99
+    assert max(Counter(leaf for leaves in found for leaf in leaves).values()) < 1500 and 0 not in set.union(*found)
