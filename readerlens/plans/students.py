@@ -7,12 +7,17 @@ a fresh one under the checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from readerlens.operators import effectiveness as E
 from readerlens.operators import institutions as I
 from readerlens.operators import participation_model as M
 from readerlens.operators import programme as P
 from readerlens.operators import reading_habits as H
+from readerlens.operators import record_audit as A
 from readerlens.operators import sign_ins as S
 from readerlens.operators.unusual_days import unusual_reading_days as mark_unusual_days
 from readerlens.plans.programme import CLEAN_STUDENTS_SELECT
@@ -89,6 +94,34 @@ def unusual_reading_days(spark: SparkSession, root: str, out: str | None = None)
     return mark_unusual_days(spark.read.parquet(out))
 
 
+def educator_training_effect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reading before and after educators were trained; daily reading per institution is written to ``out`` once."""
+    out = out or work_dir(spark, "institution-reading")
+    E.daily_reading(_activities(spark, root), _students(spark, root), read_table(spark, root, "institutions"),
+                    read_table(spark, root, "educators")).write.parquet(out)
+    days = _activities(spark, root).where("known").agg(F.min("activity_date"), F.max("activity_date")).first()
+    return E.educator_training_effect(spark.read.parquet(out), *days)
+
+
+def assign_model_institutions(spark: SparkSession, root: str) -> DataFrame:
+    return E.assign_model_institutions(read_table(spark, root, "institutions"), _students(spark, root))
+
+
+def audit_programme_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Figures about every table of records; rows that refer to nothing are written to ``out/<table>`` for review."""
+    out = out or work_dir(spark, "records-for-review")
+    figures = []
+    for name, reference in A.REFERENCES.items():
+        rows = read_table(spark, root, name)
+        if reference:
+            column, referred = reference
+            A.dangling_rows(rows, column, read_table(spark, root, referred)).write.parquet(f"{out}/{name}")
+            figures.append(A.audit_records(name, rows, column, spark.read.schema(rows.schema).parquet(f"{out}/{name}")))
+        else:
+            figures.append(A.audit_records(name, rows))
+    return reduce(DataFrame.union, figures)
+
+
 def stream_reading_participation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the stream over the activities present now; a later run with the same
     ``out`` picks up new files only."""
@@ -183,3 +216,39 @@ r AS (SELECT *, round(sqrt(activities) - sqrt(expected), 6) AS rest FROM e),
 m AS (SELECT *, abs(rest - median(rest) OVER (PARTITION BY gov_id)) AS distance FROM r)
 SELECT gov_id, activity_date, activities, expected,
   distance > 2 AND distance > 5 * median(distance) OVER (PARTITION BY gov_id) AS unusual FROM m"""
+
+
+AUDIT_PROGRAMME_RECORDS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS total_rows, (SELECT count(DISTINCT {key}) FROM {name}) AS ids,
+  (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name}) GROUP BY 1 HAVING count(*) > 1)) AS conflicting_ids,
+  (SELECT count(*) FROM {name} WHERE {link[0]} IS NULL) AS unlinked_rows,
+  (SELECT count(*) FROM {name} WHERE {link[0]} NOT IN (SELECT {link[0]} FROM {link[1]} WHERE {link[0]} IS NOT NULL)) AS dangling_rows"""
+    for name, key, link in [
+        ("governorates", "gov_id", ("gov_id", "governorates")), ("institutions", "institution_id", ("gov_id", "governorates")),
+        ("students", "student_id", ("institution_id", "institutions")), ("educators", "educator_id", ("institution_id", "institutions")),
+        ("distributions", "shipment_id", ("institution_id", "institutions")),
+        ("reading_activities", "activity_id", ("student_id", "students")), ("portal_logins", "login_id", ("student_id", "students"))])
+
+ASSIGN_MODEL_INSTITUTIONS_SQL = f"""
+WITH r AS (SELECT institution_id, kind, i.stage, count(*) AS students, count(*) FILTER (WHERE registered) AS participants
+  FROM institutions i JOIN ({CLEAN_STUDENTS_SELECT}) s USING (institution_id) GROUP BY ALL),
+p AS (SELECT *, participants / students * 100 AS rate,
+        participants * (SELECT sum(students) FROM r) - students * (SELECT sum(participants) FROM r) AS ahead FROM r)
+SELECT a.institution_id, a.students, a.rate AS participation_rate, b.institution_id AS model_id, b.students AS model_students, b.rate AS model_rate
+FROM p a LEFT JOIN p b ON b.ahead > 0 AND a.kind IS NOT DISTINCT FROM b.kind AND a.stage IS NOT DISTINCT FROM b.stage
+WHERE a.ahead < 0
+QUALIFY row_number() OVER (PARTITION BY a.institution_id ORDER BY abs(a.students - b.students), b.rate DESC, b.institution_id) = 1"""
+
+EDUCATOR_TRAINING_EFFECT_SQL = f"""
+WITH a AS (SELECT s.institution_id, r.activity_date AS d FROM (SELECT DISTINCT * FROM reading_activities) r JOIN ({CLEAN_STUDENTS_SELECT}) s USING (student_id)),
+t AS (SELECT institution_id, (SELECT min(trained_on) FROM educators e WHERE e.institution_id = i.institution_id AND trained) AS f FROM institutions i),
+b AS (SELECT t.institution_id, t.f, a.d FROM t LEFT JOIN a USING (institution_id)),
+w AS (SELECT * FROM t WHERE f - 90 >= (SELECT min(d) FROM a) AND f + 89 <= (SELECT max(d) FROM a)),
+c AS (SELECT w.institution_id, w.f AS first_trained,
+  (SELECT count(*) FROM b WHERE b.institution_id = w.institution_id AND d BETWEEN w.f - 90 AND w.f - 1) AS activities_before,
+  (SELECT count(*) FROM b WHERE b.institution_id = w.institution_id AND d BETWEEN w.f AND w.f + 89) AS activities_after,
+  (SELECT count(*) FROM t WHERE t.f IS NULL OR t.f > w.f + 89) AS peers,
+  (SELECT count(*) FROM b WHERE (b.f IS NULL OR b.f > w.f + 89) AND d BETWEEN w.f - 90 AND w.f - 1) AS peer_before,
+  (SELECT count(*) FROM b WHERE (b.f IS NULL OR b.f > w.f + 89) AND d BETWEEN w.f AND w.f + 89) AS peer_after FROM w)
+SELECT *, activities_after / nullif(activities_before, 0) / nullif(peer_after / nullif(peer_before, 0), 0) AS effect FROM c"""
