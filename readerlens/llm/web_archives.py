@@ -111,10 +111,12 @@ def _derived(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[p
             envelope = json.dumps({"WARC-Header-Metadata": warc, "HTTP-Response-Metadata": {"Headers": http, "HTML-Metadata": facts}},
                                   ensure_ascii=False, sort_keys=True)
             source = warc.get("WARC-Record-ID")
+            named = source or hashlib.sha1(repr((source_id, sorted(warc.items()), payload)).encode("utf-8", "replace")).hexdigest()
+            headers = warc | {f"HTTP-{name}" if name in warc else name: value for name, value in http.items()}
             for kind, content_type, content in (("metadata", "application/json", envelope), ("conversion", "text/plain", text)):
                 data = content.encode()
-                rows.append((source_id, kind, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>", source,
-                             warc.get("WARC-Target-URI"), warc.get("WARC-Date"), list((warc | http).items()),
+                rows.append((source_id, kind, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{named} {kind}')}>", source,
+                             warc.get("WARC-Target-URI"), warc.get("WARC-Date"), list(headers.items()),
                              warc.get("WARC-Payload-Digest"), content_type, "sha1:" + hashlib.sha1(data).hexdigest(), len(data), content))
                 size += len(data)
             if size > 16 << 20:
@@ -131,8 +133,10 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``payload`` (see :func:`page_responses`); other columns are ignored.  Both
     records keep the response's identifier (``refers_to``), address, date,
     headers and payload digest, and carry their own identifier and digest.
-    Missing headers stay null; a null or empty payload gives an empty text.
-    Repeated responses give repeated records.
+    An HTTP header named like a WARC header is kept with ``HTTP-`` before its name.
+    Missing headers stay null, and records of a response without an identifier are
+    named by its content.  A null or empty payload gives an empty text, repeated
+    responses give repeated records, and an empty table gives an empty table.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -143,10 +147,15 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write derived records as gzipped WARC files, one per partition."""
+    """Write derived records to ``path`` as WARC files, one per partition.
+
+    The files aren't compressed, so a reader can start at any record.  The
+    response's headers and digest go into two header fields of their own.
+    """
     fields = [("WARC-Type", "record_type"), ("WARC-Record-ID", "record_id"), ("WARC-Refers-To", "refers_to"),
               ("WARC-Target-URI", "target_uri"), ("WARC-Date", "date"), ("WARC-Block-Digest", "block_digest"),
-              ("Content-Type", "content_type"), ("Content-Length", "content_length")]
-    lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in fields]
-    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.0"), *lines), F.lit("\r\n\r\n"), "content")
-    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+              ("WARC-Source-Digest", "source_digest"), ("Content-Type", "content_type"), ("Content-Length", "content_length")]
+    lines = [F.concat(F.lit(f"{name}: "), F.regexp_replace(F.col(column).cast("string"), r"[\r\n]+", " ")) for name, column in fields]
+    source = F.concat(F.lit("WARC-Source-Headers: "), F.to_json("source_headers"))
+    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.0"), *lines, source), F.lit("\r\n\r\n"), "content")
+    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
