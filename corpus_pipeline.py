@@ -7,7 +7,8 @@ each stage's result to the shared checkpoint folder before the next one reads it
 Documents have an integer ``doc_id`` without nulls; a null in any other column
 changes nothing.  A null or empty text is never toxic, repeats nothing and has no
 words, so it stays until the mix, which only takes documents with words.  Rows that
-share an id stay or go together.  An empty table gives an empty one in every stage.
+share an id are documents of their own: of a row that comes twice one stays, different
+texts both do.  An empty table gives an empty one in every stage.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from readerlens.llm.jobs import DOCUMENT_END, TOXIC_SCORE, tokenizer_json, training_labels
 from readerlens.llm.mixing import mixed_documents
 from readerlens.llm.near_duplicates import near_duplicates
+from readerlens.llm.numbering import with_distinct_ids
 from readerlens.llm.packing import pack_documents
 from readerlens.llm.repeated_passages import without_repeated_passages
-from readerlens.llm.storage import stored
+from readerlens.llm.storage import in_written_order, stored
 from readerlens.llm.toxicity import fit_toxicity, without_toxic
 from readerlens.sources.tables import read_table
 
@@ -36,23 +38,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    def without_copies(rows: DataFrame) -> DataFrame:
+        copies = near_duplicates(rows).where("not kept").select("doc_id")
+        return rows.join(copies, "doc_id", "left_anti").select(*rows.columns)
+
+    return with_distinct_ids(without_copies, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
-    return _with_length(without_repeated_passages(docs))
+    return _with_length(with_distinct_ids(without_repeated_passages, docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
     """Documents in training order, each source as often as its weight asks for."""
-    return _with_length(mixed_documents(docs))
+    return _with_length(with_distinct_ids(mixed_documents, docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
-    """Token sequences for training."""
-    return pack_documents(docs, tokenizer_json(), DOCUMENT_END)
+    """Token sequences for training; later documents of the mix go to later steps."""
+    return pack_documents(in_written_order(docs.select("doc_id", "text")), tokenizer_json(), DOCUMENT_END)
 
 
 STAGES = [

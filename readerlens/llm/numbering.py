@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,3 +27,18 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     starts = (placed.groupBy(group, "range").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .select(group, "range", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start")))
     return placed.join(starts, [group, "range"]).select(*rows.columns, (F.col("place") - F.col("start")).alias("position"))
+
+
+def with_distinct_ids(step: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply a step that tells documents apart by ``doc_id`` to rows that may share ids.
+
+    ``step`` keeps the columns it gets.  Where ids repeat, it gets the rows'
+    numbers in the order of ``doc_id`` for ids, and the ids are put back after it.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return step(docs)
+    own_id = max(docs.columns, key=len) + "_own"
+    rows = numbered(docs.select(F.lit(0).alias("table"), "doc_id", F.struct("*").alias("doc")), "table", "doc_id")
+    rows = rows.select(*(F.col("position" if c == "doc_id" else f"doc.`{c}`").alias(c) for c in docs.columns),
+                       F.col("doc.doc_id").alias(own_id))
+    return step(rows).select(*(F.col(f"`{own_id if c == 'doc_id' else c}`").alias(c) for c in docs.columns))
