@@ -269,7 +269,7 @@ def report_retention(cohorts: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
 
 # --- segments -----------------------------------------------------------------
 
-def report_user_segments(ev: DataFrame, corrected: bool = False) -> DataFrame:
+def report_user_segments(ev: DataFrame, corrected: bool = False, activity: DataFrame | None = None) -> DataFrame:
     """Segment sizes, activity means and the number of acquisition sources.
 
     As published, the segment table is left-joined to the events, so each
@@ -277,8 +277,11 @@ def report_user_segments(ev: DataFrame, corrected: bool = False) -> DataFrame:
     carries that count as a weight (1 for the NULL user, which matches no
     event), and the sources come from distinct (user, source) pairs, so no
     event-sized join is needed.  ``corrected=True`` weighs each user once.
+
+    Users are read twice, for sizes and for sources; ``activity``, the stored
+    result of ``user_activity``, spares working them out from events each time.
     """
-    users = M.segment_users(M.user_activity(ev))
+    users = M.segment_users(M.user_activity(ev) if activity is None else activity)
     weight = F.when(F.col("user_pseudo_id").isNull(), F.lit(1)).otherwise(F.col("events")) if not corrected else F.lit(1)
     users = users.withColumn("_w", weight)
 

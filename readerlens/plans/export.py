@@ -48,15 +48,11 @@ def _overwrite_shards(df: DataFrame, path: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path))
 
 
-def _empty_shards(df: DataFrame, path: str, shards: set[str]) -> None:
-    """Empty the partitions at ``path`` of those ``shards`` that ``df`` has no rows of."""
-    written = _read_if_exists(df.sparkSession, path)
-    if written is None:
-        return
-    held = {row.shard for row in df.select("shard").distinct().collect()}
-    stored = {str(row.shard) for row in written.select("shard").distinct().collect()}
-    for shard in sorted((shards - held) & stored):
-        df.drop("shard").limit(0).write.mode("overwrite").parquet(f"{path}/shard={shard}")
+def _empty_shards(df: DataFrame, path: str, shards: list[str]) -> None:
+    """Empty the partitions at ``path`` of ``shards``, where there are any; no other shard is looked at."""
+    for shard in shards:
+        if _read_if_exists(df.sparkSession, f"{path}/shard={shard}") is not None:
+            df.drop("shard").limit(0).write.mode("overwrite").parquet(f"{path}/shard={shard}")
 
 
 # --- ingest -------------------------------------------------------------------------
@@ -76,10 +72,11 @@ def ingest_export(raw: DataFrame, out: str) -> tuple[str, str]:
     passing, failing = Q.split_valid(raw)
     events = passing.select("shard", *flat_event_columns())
     events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
-    shards = {row.shard for row in raw.select("shard").distinct().collect()}
-    for rows, path in ((events, events_path), (failing, quarantine_path)):
+    fails = Q.rejection_reason(raw).isNotNull()
+    shards = raw.groupBy("shard").agg(F.bool_or(~fails).alias("some_pass"), F.bool_or(fails).alias("some_fail")).collect()
+    for rows, path, held in ((events, events_path, "some_pass"), (failing, quarantine_path, "some_fail")):
         _overwrite_shards(rows, path)
-        _empty_shards(rows, path, shards)
+        _empty_shards(rows, path, sorted(s.shard for s in shards if s.shard is not None and not s[held]))
     return events_path, quarantine_path
 
 
@@ -116,15 +113,13 @@ def merge_shards(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
     data_path = f"{target}/data"
     log = _read_if_exists(spark, log_path)
     done = {r.shard for r in log.select("shard").collect()} if log is not None else set()
-    # One small job finds every shard and the event days it mentions: a few
+    # One small job finds every new shard and the event days it mentions: a few
     # (shard, day) pairs per shard, however many rows each shard holds.
     days_of: dict[str, list[str]] = {}
-    for r in raw.select("shard", "event_date").distinct().collect():
+    for r in raw.where(~F.col("shard").isin(done)).select("shard", "event_date").distinct().collect():
         days_of.setdefault(r.shard, []).append(r.event_date)
     merged = []
     for shard in sorted(days_of):
-        if shard in done:
-            continue
         batch = raw.where(F.col("shard") == shard)
         history = _read_if_exists(spark, data_path, RAW_EVENT_SCHEMA)
         if history is None:

@@ -40,8 +40,8 @@ def _event_scans(spark, df) -> list[str]:
 
 # Reports whose figures come from one grouping must not plan that grouping
 # (or a subquery read from several fields) once per use.
-@pytest.mark.parametrize("job, most", [(site.report_executive_summary, 2), (site.report_platform_performance, 1)],
-                         ids=["report_executive_summary", "report_platform_performance"])
+@pytest.mark.parametrize("job, most", [(site.report_executive_summary, 2), (site.report_platform_performance, 1), (site.report_user_segments, 1)],
+                         ids=["report_executive_summary", "report_platform_performance", "report_user_segments"])
 def test_reports_read_the_export_few_times(spark, sf0001, job, most):
     assert 1 <= len(_event_scans(spark, job(spark, sf0001))) <= most
 
