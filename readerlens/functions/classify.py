@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Content categories and their title keywords (Arabic and English), in rule order.
 # A lower-cased title containing any keyword of a rule gets that rule's label.
 CONTENT_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("Registration", ("تسجيل", "تسجيل الدخول", "register", "login")),
-    ("Student Portal", ("طالب", "طالب جامعة", "student")),
+    ("Registration", ("تسجيل", "register", "login")),
+    ("Student Portal", ("طالب", "student")),
     ("Teacher Portal", ("معلم", "مدرس", "teacher")),
     ("Library", ("مكتبة", "كتب", "library", "books")),
     ("Reading Content", ("قراءة", "reading")),
