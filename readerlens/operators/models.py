@@ -304,11 +304,13 @@ def user_segmentation(ev: DataFrame, corrected: bool = False) -> DataFrame:
     return segment_users(user_activity(ev), corrected).select(*SEGMENTATION_COLUMNS)
 
 
-def user_lifetime_metrics(ev: DataFrame, end_date: dt.date, corrected: bool = False) -> DataFrame:
+def user_lifetime_metrics(ev: DataFrame, end_date: dt.date, corrected: bool = False,
+                          activity: DataFrame | None = None) -> DataFrame:
     """Per identified user: segment, score, minutes, days, sessions, titles and
-    tenure in days from the first UTC event day to ``end_date``."""
+    tenure in days from the first UTC event day to ``end_date``.  ``activity``
+    is the stored result of ``user_activity``, if there is one."""
     return (
-        segment_users(user_activity(ev), corrected)
+        segment_users(user_activity(ev) if activity is None else activity, corrected)
         .where(F.col("user_pseudo_id").isNotNull())
         .select(
             "user_pseudo_id", "user_segment", "engagement_score", "total_engagement_minutes",

@@ -1,5 +1,7 @@
 """The whole overview run and the return model."""
 
+from pyspark.sql import functions as F
+
 from readerlens.plans import audience, site
 from readerlens.plans.overview import site_overview_reports
 
@@ -12,6 +14,10 @@ def test_overview_covers_eleven_reports(spark, sf0001):
                      "TIME_ANALYSIS", "LIFETIME_VALUE", "CONTENT_RECOMMENDATIONS", "DATA_QUALITY"}
     daily = out.where("report_type = 'DAILY_TRENDS'").count()
     assert daily == site.report_daily_trends(spark, sf0001).count()
+    for job in (site.report_user_segments, site.report_lifetime_value, site.report_content_performance):
+        report = job(spark, sf0001)
+        rows = report.select("report_type", F.to_json(F.struct(*report.columns[1:]), {"ignoreNullFields": "false"})).collect()
+        assert sorted(map(tuple, rows)) == sorted(map(tuple, out.where(out.report_type == rows[0][0]).collect()))
 
 
 def test_return_model_beats_chance_on_held_out_users(spark, sf01):
