@@ -48,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links are rewritten until each node points straight at its component's
     smallest node, which takes about as many rounds as the logarithm of the
-    longest path.  A node's neighbours are never gathered in one place.
+    longest path.  The smallest neighbour is found by partial aggregation; all links of
+    one node then pass through one task of a join, as a stream of pairs of numbers.
     """
     edges = (links.where("a is not null and b is not null and a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
