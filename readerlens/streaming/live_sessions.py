@@ -70,14 +70,12 @@ def fold_events(batch: DataFrame, batch_id: int, out: str) -> None:
     arrived = batch.where("user_pseudo_id is not null").select(
         "user_pseudo_id", "event_timestamp", F.coalesce(is_event(PAGE_VIEW), F.lit(False)).alias("viewed"), "page_title",
         digest.alias("digest"), utc_unix_day("event_timestamp").alias("day")).dropDuplicates(["day", "digest"])
-    seen = _seen(out).add(arrived, batch_id)
-    days = [r["day"] for r in batch.where("user_pseudo_id is not null").select(utc_unix_day("event_timestamp").alias("day")).distinct().collect()]
-    if days:
-        (stretches(seen.where(F.col("day").isin(days))).hint("rebalance", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/stretches"))
+    touched = _seen(out).add(arrived, batch_id)
+    (stretches(touched).hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/stretches"))
 
 
-def run_live_sessions(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def run_live_sessions(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start or resume the stream over the export present now; state, checkpoint and result live under ``out``."""
     spark.createDataFrame([], STRETCHES).write.mode("ignore").partitionBy("day").parquet(f"{out}/stretches")
     return (flatten_events(stream_source(spark, source, max_files_per_trigger)).writeStream

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from readerlens.operators import models as M
 from readerlens.plans import site, streams
+from readerlens.schema import RAW_EVENT_SCHEMA
+from readerlens.sources.workdir import work_dir
 from readerlens.streaming import site as S
 from tests.compare import assert_same
 
@@ -43,3 +45,28 @@ def test_shard_batches_and_restart(spark, sf0001):
         if part == "a":
             assert S.DAILY_METRICS.result(spark, out).count() > 0
     _same(S.DAILY_METRICS.result(spark, out), expected)
+
+
+def _small_files(spark, rows, schema):
+    """A table of one file per row."""
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-files-"), "table")
+    spark.createDataFrame(rows, schema).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(path)
+    assert sum(name.endswith(".parquet") for name in os.listdir(path)) == len(rows)
+    return path
+
+
+def _made_up_events(spark):
+    """Made-up page views, one an hour, each of another reader."""
+    rows = [("20251001", "20251001", 1759276800000000 + i * 3_600_000_000, "page_view", f"u{i}", None, None, None, []) for i in range(6)]
+    return _small_files(spark, rows, RAW_EVENT_SCHEMA)
+
+
+def _batches(folder):
+    return [name for name in os.listdir(f"{folder}/rows") if name.startswith("batch=")]
+
+
+def test_small_files_make_one_batch_of_daily_metrics(spark):
+    out = work_dir(spark, "daily")
+    S.run_daily_metrics(spark, _made_up_events(spark), out).awaitTermination()
+    assert _batches(f"{out}/state") == ["batch=0-0"]
+    assert [r.daily_active_users for r in S.DAILY_METRICS.result(spark, out).collect()] == [6]
