@@ -70,3 +70,11 @@ def test_small_files_make_one_batch_of_daily_metrics(spark):
     S.run_daily_metrics(spark, _made_up_events(spark), out).awaitTermination()
     assert _batches(f"{out}/state") == ["batch=0-0"]
     assert [r.daily_active_users for r in S.DAILY_METRICS.result(spark, out).collect()] == [6]
+
+
+def test_hours_of_a_day_share_files(spark):
+    out = work_dir(spark, "hourly")
+    S.run_session_counts(spark, _made_up_events(spark), out).awaitTermination()
+    assert _batches(f"{out}/state") == ["batch=0-0"]
+    assert len([name for name in os.listdir(f"{out}/result") if "=" in name]) == 1
+    assert [r.events for r in S.HOURLY_SESSIONS.result(spark, out).collect()] == [1] * 6
