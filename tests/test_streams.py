@@ -9,6 +9,7 @@ from readerlens.operators import models as M
 from readerlens.plans import site, streams
 from readerlens.schema import RAW_EVENT_SCHEMA
 from readerlens.sources.workdir import work_dir
+from readerlens.streaming import live_sessions
 from readerlens.streaming import site as S
 from tests.compare import assert_same
 
@@ -78,3 +79,10 @@ def test_hours_of_a_day_share_files(spark):
     assert _batches(f"{out}/state") == ["batch=0-0"]
     assert len([name for name in os.listdir(f"{out}/result") if "=" in name]) == 1
     assert [r.events for r in S.HOURLY_SESSIONS.result(spark, out).collect()] == [1] * 6
+
+
+def test_small_files_make_one_batch_of_live_sessions(spark):
+    out = work_dir(spark, "live")
+    live_sessions.run_live_sessions(spark, _made_up_events(spark), out).awaitTermination()
+    assert _batches(f"{out}/events") == ["batch=0-0"]
+    assert live_sessions.result(spark, out).count() == 6
