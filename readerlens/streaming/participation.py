@@ -1,8 +1,8 @@
 """Programme participation per day and governorate, kept up to date while activities arrive.
 
 Double submissions of an activity may arrive far apart, so every micro-batch
-keeps its distinct activities as files per day, and the days it touched are
-counted again from them.  A batch that is replayed after a stop rewrites its
+keeps its distinct activities as files, and the days it touched are
+counted again from those of all batches.  A batch that is replayed after a stop rewrites its
 own files, so each activity counts once.
 """
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readerlens.operators.programme import distinct_activities
+from readerlens.streaming.batch_files import BatchFiles
 from readerlens.streaming.incremental import table_stream
 
 # Declared, so that tables without a row can be read back too.
-SEEN = "activity_id long, student_id long, activity_date date, minutes int, day int, batch_id long"
+SEEN = "activity_id long, student_id long, activity_date date, minutes int, day int"
 RESULT = "activity_date date, gov_id int, activities long, participants long, minutes long"
 
 
@@ -30,22 +31,14 @@ def reading_participation(activities: DataFrame, students: DataFrame, max_minute
                  F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("minutes")))
 
 
-def _replace(df: DataFrame, path: str, *keys: str) -> None:
-    """Write a table's partitions that occur in ``df``, leaving the others."""
-    (df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
-
-
 def fold_activities(batch: DataFrame, batch_id: int, students: DataFrame, out: str) -> None:
     """Add one micro-batch to the activities under ``out`` and count its days again."""
-    spark = batch.sparkSession
     arrived = (distinct_activities(batch).select("activity_id", "student_id", "activity_date", "minutes")
-               .withColumn("day", F.unix_date("activity_date")).withColumn("batch_id", F.lit(batch_id)))
-    _replace(arrived, f"{out}/activities", "day", "batch_id")
-    seen = spark.read.schema(SEEN).parquet(f"{out}/activities")
-    days = seen.where(F.col("batch_id") == batch_id).select("day").distinct()
-    counts = reading_participation(seen.join(days, "day", "left_semi"), students)
-    _replace(counts.withColumn("day", F.unix_date("activity_date")), f"{out}/result", "day")
+               .withColumn("day", F.unix_date("activity_date")))
+    touched = BatchFiles(f"{out}/activities", "day", SEEN, distinct_activities).add(arrived, batch_id)
+    counts = reading_participation(touched, students).withColumn("day", F.unix_date("activity_date"))
+    (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{out}/result"))
 
 
 def run_reading_participation(spark: SparkSession, source: str, students: DataFrame, out: str) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streaming jobs equal the batch results, across batches and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from readerlens.operators import models as M
 from readerlens.plans import site, streams
 from readerlens.schema import RAW_EVENT_SCHEMA
 from readerlens.sources.workdir import work_dir
-from readerlens.streaming import live_sessions
+from readerlens.streaming import live_sessions, participation
 from readerlens.streaming import site as S
 from tests.compare import assert_same
 
@@ -86,3 +87,14 @@ def test_small_files_make_one_batch_of_live_sessions(spark):
     live_sessions.run_live_sessions(spark, _made_up_events(spark), out).awaitTermination()
     assert _batches(f"{out}/events") == ["batch=0-0"]
     assert live_sessions.result(spark, out).count() == 6
+
+
+def test_small_files_make_one_batch_of_participation(spark):
+    """Made-up activities of one student."""
+    rows = [(i, 1, dt.date(2025, 3, 1 + i), 20) for i in range(5)]
+    source = _small_files(spark, rows, "activity_id long, student_id long, activity_date date, minutes int")
+    out = work_dir(spark, "participation")
+    enrolled = spark.createDataFrame([(1, 5)], "student_id long, gov_id int")
+    participation.run_reading_participation(spark, source, enrolled, out).awaitTermination()
+    assert _batches(f"{out}/activities") == ["batch=0-0"]
+    assert participation.result(spark, out).count() == 5
