@@ -54,14 +54,12 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 def new_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of ``batch`` (deduplicated) that are not repeats of a row in ``existing``.
 
-    ``existing`` is narrowed to the event days the batch mentions, since
-    repeats share their ``event_date``; callers whose history is partitioned
-    by event day prune it to those days before reading.
+    Repeats share their ``event_date``, so callers whose history is partitioned
+    by event day prune it to the batch's days before reading.  Rows are dealt by
+    all their columns, as a busy day would be too much for one task.
     """
     batch = dedupe_events(batch)
-    days = batch.select("event_date").distinct()
-    candidates = existing.join(days, existing["event_date"].eqNullSafe(days["event_date"]), "left_semi")
-    return batch.join(candidates, null_safe_match(batch, candidates, EVENT_IDENTITY), "left_anti")
+    return batch.join(existing, null_safe_match(batch, existing, EVENT_IDENTITY), "left_anti")
 
 
 def event_param_profile(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from readerlens.operators import quality
 from readerlens.plans import export
+from readerlens.sources.tables import read_site_events
 from tests.compare import assert_same
 
 CASES = [
@@ -54,3 +56,12 @@ def test_merge_resumes_and_equals_dedupe(spark, sf0001, duck_odd):
     cols = expected.columns
     assert result.select(*cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(result.select(*cols)).count() == 0
+
+
+def test_events_of_one_day_are_compared_by_many_tasks(spark, sf0001, capsys):
+    """No step deals rows by their day alone."""
+    raw = read_site_events(spark, f"{sf0001}/site_events.parquet")
+    found = quality.new_rows(raw.where("shard > '20251001'"), raw.where("shard <= '20251001'").hint("merge"))
+    found.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
+    assert dealt and all("event_timestamp" in line for line in dealt)
