@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from readerlens.llm import phrase_filters
-from readerlens.llm.collocations import collocations
+from readerlens.llm.collocations import collocations, task_count
 from readerlens.llm.dataset_manifest import build_manifest, verify_documents
 from readerlens.llm.document_fingerprints import edited_paragraphs, fingerprint, likeness
 from readerlens.llm.numbering import numbered
+from readerlens.llm.storage import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, tree string, position long"
 
@@ -130,3 +131,12 @@ def test_fingerprints_show_equality_likeness_and_edits(spark, odd_rows):
             assert r.near > 0.2 and r["where"] == [1]
     assert all(len(same) == 1 for same in texts.values()) and len(texts) == len({t or "" for r in rows for t in r[1:]})
     assert docs.limit(0).count() == 0
+
+
+def test_phrases_are_counted_by_more_tasks_in_a_larger_corpus(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [task_count(spark.range(n)) for n in (1, 3000)] == [least, 1000]
+
+
+def test_large_rows_are_stored_in_small_files(spark):
+    assert len(stored(spark.range(7).coalesce(1), "large", rows_per_file=3).inputFiles()) == 3
