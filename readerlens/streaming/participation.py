@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readerlens.operators.programme import distinct_activities
-from readerlens.streaming.batch_files import BatchFiles
+from readerlens.streaming.batch_files import BatchFiles, LatestFiles
 from readerlens.streaming.incremental import table_stream
 
 # Declared, so that tables without a row can be read back too.
 SEEN = "activity_id long, student_id long, activity_date date, minutes int, day int"
-RESULT = "activity_date date, gov_id int, activities long, participants long, minutes long"
+RESULT = "activity_date date, gov_id int, activities long, participants long, minutes long, day int"
 
 
 def reading_participation(activities: DataFrame, students: DataFrame, max_minutes: int = 600) -> DataFrame:
@@ -31,14 +31,17 @@ def reading_participation(activities: DataFrame, students: DataFrame, max_minute
                  F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("minutes")))
 
 
+def _results(out: str) -> LatestFiles:
+    return LatestFiles(out, "day", RESULT, rows_in="result")
+
+
 def fold_activities(batch: DataFrame, batch_id: int, students: DataFrame, out: str) -> None:
     """Add one micro-batch to the activities under ``out`` and count its days again."""
     arrived = (distinct_activities(batch).select("activity_id", "student_id", "activity_date", "minutes")
                .withColumn("day", F.unix_date("activity_date")))
     touched = BatchFiles(f"{out}/activities", "day", SEEN, distinct_activities).add(arrived, batch_id)
     counts = reading_participation(touched, students).withColumn("day", F.unix_date("activity_date"))
-    (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{out}/result"))
+    _results(out).replace(counts, batch_id)
 
 
 def run_reading_participation(spark: SparkSession, source: str, students: DataFrame, out: str) -> StreamingQuery:
@@ -50,4 +53,4 @@ def run_reading_participation(spark: SparkSession, source: str, students: DataFr
 
 def result(spark: SparkSession, out: str) -> DataFrame:
     """The maintained result table."""
-    return spark.read.schema(RESULT).parquet(f"{out}/result").drop("day")
+    return _results(out).rows(spark).drop("day")

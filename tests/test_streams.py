@@ -12,6 +12,7 @@ from readerlens.schema import RAW_EVENT_SCHEMA
 from readerlens.sources.workdir import work_dir
 from readerlens.streaming import live_sessions, participation
 from readerlens.streaming import site as S
+from readerlens.streaming.batch_files import LatestFiles
 from tests.compare import assert_same
 
 
@@ -98,3 +99,31 @@ def test_small_files_make_one_batch_of_participation(spark):
     participation.run_reading_participation(spark, source, enrolled, out).awaitTermination()
     assert _batches(f"{out}/activities") == ["batch=0-0"]
     assert participation.result(spark, out).count() == 5
+
+
+def parquet_files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def events_of_many_days(spark):
+    """Made-up page views, one a day, as wrong clocks spread them."""
+    rows = [("20251001", "20251001", 1759276800000000 + i * 86_400_000_000, "page_view", f"u{i}", None, None, None, []) for i in range(60)]
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-days-"), "table")
+    spark.createDataFrame(rows, RAW_EVENT_SCHEMA).coalesce(1).write.parquet(path)
+    return path
+
+
+def test_days_share_files_of_session_counts(spark):
+    out = work_dir(spark, "hourly-days")
+    S.run_session_counts(spark, events_of_many_days(spark), out).awaitTermination()
+    assert len(parquet_files(f"{out}/result")) < 10
+    assert [r.events for r in S.HOURLY_SESSIONS.result(spark, out).collect()] == [1] * 60
+
+
+def test_last_batch_of_a_day_counts_after_merging(spark):
+    files = LatestFiles(work_dir(spark, "latest"), "day", "n long, day long")
+    for batch_id in range(10):
+        for _ in range(1 + (batch_id == 7)):  # one batch is replayed, as after a stop
+            files.replace(spark.createDataFrame([(batch_id, batch_id % 3), (batch_id, 5 + batch_id)], "n long, day long"), batch_id)
+    expected = {(9, 0), (7, 1), (8, 2), *((i, 5 + i) for i in range(10))}
+    assert sorted(map(tuple, files.rows(spark).collect())) == sorted(expected)
