@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from readerlens.functions.timeparts import MICROS_PER_HOUR, micros_to_timestamp, utc_unix_day
 from readerlens.operators.flatten import flatten_events
 from readerlens.operators.models import PAGE_VIEW, is_event
-from readerlens.streaming.batch_files import BatchFiles
+from readerlens.streaming.batch_files import BatchFiles, LatestFiles
 from readerlens.streaming.incremental import stream_source
 
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -27,7 +27,11 @@ STRETCHES = ("user_pseudo_id string, first long, last long, events long, page_vi
 
 
 def _seen(out: str) -> BatchFiles:
-    return BatchFiles(f"{out}/events", "day", EVENTS, lambda rows: rows.dropDuplicates(["day", "digest"]))
+    return BatchFiles(f"{out}/events", "day", EVENTS, lambda rows: rows.distinct())
+
+
+def _stretches(out: str) -> LatestFiles:
+    return LatestFiles(f"{out}/stretches", "day", STRETCHES)
 
 
 def _numbered_by_gap(rows: DataFrame, keys: list[str], first: str, last: str, gap: int) -> DataFrame:
@@ -47,7 +51,7 @@ def stretches(seen: DataFrame, gap: int = GAP_MICROS) -> DataFrame:
     at = F.col("event_timestamp")
     titled = F.when(F.col("page_title").isNotNull(), F.struct(at.alias("at"), F.col("page_title").alias("title")))
     hour = F.floor(at / MICROS_PER_HOUR).alias("hour")
-    instants = seen.dropDuplicates(["day", "digest"]).groupBy("day", "user_pseudo_id", hour, "event_timestamp").agg(
+    instants = seen.distinct().groupBy("day", "user_pseudo_id", hour, "event_timestamp").agg(
         F.count("*").alias("n"), F.count_if("viewed").alias("views"), F.max(titled).alias("titled"))
     keys = ["day", "user_pseudo_id", "hour"]
     runs = _numbered_by_gap(instants, keys, "event_timestamp", "event_timestamp", gap)
@@ -69,15 +73,13 @@ def fold_events(batch: DataFrame, batch_id: int, out: str) -> None:
     digest = F.unhex(F.sha2(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}), 256))
     arrived = batch.where("user_pseudo_id is not null").select(
         "user_pseudo_id", "event_timestamp", F.coalesce(is_event(PAGE_VIEW), F.lit(False)).alias("viewed"), "page_title",
-        digest.alias("digest"), utc_unix_day("event_timestamp").alias("day")).dropDuplicates(["day", "digest"])
+        digest.alias("digest"), utc_unix_day("event_timestamp").alias("day")).distinct()
     touched = _seen(out).add(arrived, batch_id)
-    (stretches(touched).hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/stretches"))
+    _stretches(out).replace(stretches(touched), batch_id)
 
 
 def run_live_sessions(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start or resume the stream over the export present now; state, checkpoint and result live under ``out``."""
-    spark.createDataFrame([], STRETCHES).write.mode("ignore").partitionBy("day").parquet(f"{out}/stretches")
     return (flatten_events(stream_source(spark, source, max_files_per_trigger)).writeStream
             .foreachBatch(lambda batch, batch_id: fold_events(batch, batch_id, out))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
@@ -85,4 +87,4 @@ def run_live_sessions(spark: SparkSession, source: str, out: str, max_files_per_
 
 def result(spark: SparkSession, out: str) -> DataFrame:
     """All sessions so far."""
-    return sessions(spark.read.schema(STRETCHES).parquet(f"{out}/stretches"))
+    return sessions(_stretches(out).rows(spark))

@@ -8,6 +8,7 @@ from readerlens.sources.workdir import work_dir
 from readerlens.streaming import live_sessions
 from readerlens.streaming.batch_files import BatchFiles
 from tests.compare import assert_same
+from tests.test_streams import events_of_many_days, parquet_files
 
 FLAT = "user_pseudo_id string, event_timestamp long, event_name string, page_title string, session_id long"
 MINUTE = 60_000_000
@@ -47,3 +48,10 @@ def test_state_is_read_from_few_folders(spark):
             files.add(spark.createDataFrame([(f"w{batch_id % 5}", batch_id % 2)], "word string, day long"), batch_id)
     assert len(files.folders(spark)) == 4  # two of eight batches each, and the last two
     assert {tuple(r) for r in files.rows(spark).collect()} == {(f"w{i % 5}", i % 2) for i in range(18)}
+
+
+def test_days_share_files_of_live_sessions(spark):
+    out = work_dir(spark, "live-days")
+    live_sessions.run_live_sessions(spark, events_of_many_days(spark), out).awaitTermination()
+    assert len(parquet_files(f"{out}/stretches/rows")) < 10
+    assert live_sessions.result(spark, out).count() == 60
