@@ -161,6 +161,30 @@ def test_mix_meets_its_targets(odd_docs):
     assert mixed.columns == odd_docs.columns and mixed.count() > 0
 
 
+def _made_up_sources(spark):
+    """Made-up documents of ten words from three sources."""
+    return spark.createDataFrame([(i, "abc"[i % 3], _words(i, 10)) for i in range(3000)], "doc_id long, source string, text string")
+
+
+def test_position_is_the_share_of_the_mix_given_by_then(spark):
+    rows = mix_sources(_made_up_sources(spark)).collect()
+    copies = sorted((at, min(r.size, r.taken - i * r.size)) for r in rows for i, at in enumerate(r.positions))
+    total, given = sum(words for _, words in copies), 0
+    for at, words in copies:
+        assert abs(given / total - at) < 0.002
+        given += words
+
+
+def test_mix_follows_any_schedule(spark):
+    """The heaviest source comes in the first half of the schedule only, the others in the second."""
+    def schedule(weight, time):
+        return F.when((weight == 5.0) == (time < 0.5), 1.0).otherwise(0.0)
+
+    rows = mix_sources(_made_up_sources(spark), schedule=schedule).where("taken > 0").collect()
+    first = {at for r in rows if r.doc_id % 3 == 0 for at in r.positions}
+    assert max(first) < min(at for r in rows if r.doc_id % 3 for at in r.positions)
+
+
 def test_packing_gives_back_every_token(odd_docs, odd_rows):
     from tokenizers import Tokenizer
 
