@@ -41,10 +41,10 @@ def _read_if_exists(spark: SparkSession, path: str, schema: StructType | None =
 def _overwrite_shards(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by shard, replacing only the shards it holds.
 
-    Rows are sorted by shard inside each task instead of being shuffled by
-    it, so a busy day is written by many tasks, each with one open file.
+    Writing sorts rows by shard in each task.  Rebalancing first keeps what a task
+    sorts small, however many rows an exported file holds, and splits a busy day over many tasks.
     """
-    (df.sortWithinPartitions("shard").write.mode("overwrite")
+    (df.hint("rebalance", "shard").sortWithinPartitions("shard").write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path))
 
 

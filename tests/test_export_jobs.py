@@ -1,5 +1,6 @@
 """Export maintenance jobs against reference SQL, plus merge restart behaviour."""
 
+import os
 import tempfile
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from readerlens.operators import quality
 from readerlens.plans import export
+from readerlens.schema import RAW_EVENT_SCHEMA
 from readerlens.sources.tables import read_site_events
+from readerlens.sources.workdir import work_dir
 from tests.compare import assert_same
 
 CASES = [
@@ -65,3 +68,17 @@ def test_events_of_one_day_are_compared_by_many_tasks(spark, sf0001, capsys):
     found.explain()
     dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
     assert dealt and all("event_timestamp" in line for line in dealt)
+
+
+def test_one_large_file_is_sorted_and_written_by_many_tasks(spark):
+    """Made-up page views of eight days in a single file, larger than a task should sort."""
+    rows = [(f"2025100{1 + i % 8}", "20251001", 1759276800000000 + i, "page_view", f"u{i}", None, None, None, []) for i in range(4000)]
+    out = work_dir(spark, "ingest-large")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "4k")
+    try:
+        events, _ = export.ingest_export(spark.createDataFrame(rows, RAW_EVENT_SCHEMA).coalesce(1), out)
+    finally:
+        spark.conf.unset(size)
+    tasks = {name.split("-")[1] for _, _, names in os.walk(events) for name in names if name.endswith(".parquet")}
+    assert len(tasks) > 1 and spark.read.parquet(events).count() == 4000
