@@ -12,6 +12,7 @@ from readerlens.schema import RAW_COLUMNS
 
 # Every raw column but the export day: two rows equal on these are repeats.
 EVENT_IDENTITY = [c for c in RAW_COLUMNS if c != "shard"]
+FEW_VALUES = ["traffic_source", "geo", "device", "event_name", "event_params"]
 
 
 def parse_day(text: Column | str) -> Column:
@@ -43,8 +44,10 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
     NULL and parameter order significant.  A grouping on those columns with a
     ``min(shard)``: copies of one row collapse in the map-side partial
     aggregate, so even a row repeated millions of times ships one row per task.
+    That aggregate sorts rows; columns with few values come first, so that like
+    rows lie together and compress well when shuffled.
     """
-    return raw.groupBy(*EVENT_IDENTITY).agg(F.min("shard").alias("shard")).select(*RAW_COLUMNS)
+    return raw.groupBy(*FEW_VALUES, *(c for c in EVENT_IDENTITY if c not in FEW_VALUES)).agg(F.min("shard").alias("shard")).select(*RAW_COLUMNS)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
