@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerlens.functions.classify import CONTENT_RULES, classify_content
@@ -101,7 +101,8 @@ def reading_journeys(views: DataFrame, out: str, least_percent: float = LEAST_PE
     more common than a part of it.  A session's pairs of pages suffice to follow it
     through four: it views a, b, c, d in turn if its first b after an a comes before
     its last c ahead of a d.  Pairs and series of three are written under ``out``,
-    as later steps read them again.
+    as later steps read them again.  Pages common enough are few; they are numbered in their
+    order, so that the many pairs hold numbers instead of long addresses.
     """
     spark = views.sparkSession
     all_sessions = views.select(*SESSION).distinct().count()
@@ -114,8 +115,11 @@ def reading_journeys(views: DataFrame, out: str, least_percent: float = LEAST_PE
         found.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    often = common(views.select(*SESSION, "page").distinct(), ["page"]).select("page")
-    pairs = stored(pages_in_turn(views.join(often, "page")), "pairs")
+    often = common(views.select(*SESSION, "page").distinct(), ["page"])
+    numbers = stored(often.select("page", F.row_number().over(Window.orderBy("page")).alias("number")), "pages")
+    numbered = views.join(numbers, "page").select(
+        *SESSION, F.col("number").alias("page"), F.struct("at.event_timestamp", "number").alias("at"))
+    pairs = stored(pages_in_turn(numbered), "pairs")
     twos = common(pairs, ["a", "b"])
     pairs = pairs.join(twos.select("a", "b"), ["a", "b"])
 
@@ -130,4 +134,7 @@ def reading_journeys(views: DataFrame, out: str, least_percent: float = LEAST_PE
     journeys = twos.withColumnsRenamed({"a": "page_1", "b": "page_2"})
     for longer in (common_threes, common(fours, JOURNEY)):
         journeys = journeys.unionByName(longer, allowMissingColumns=True)
+    for place in JOURNEY:
+        names = numbers.select(F.col("number").alias(place), F.col("page").alias("name"))
+        journeys = journeys.join(names, place, "left").drop(place).withColumnRenamed("name", place)
     return journeys.select(*JOURNEY, "sessions", (F.col("sessions") / all_sessions * 100).alias("share"))
