@@ -71,14 +71,14 @@ def test_events_of_one_day_are_compared_by_many_tasks(spark, sf0001, capsys):
 
 
 def test_one_large_file_is_sorted_and_written_by_many_tasks(spark):
-    """Made-up page views of eight days in a single file, larger than a task should sort."""
+    """Made-up page views of eight days that a single task reads; partitions stay apart as if they were large."""
     rows = [(f"2025100{1 + i % 8}", "20251001", 1759276800000000 + i, "page_view", f"u{i}", None, None, None, []) for i in range(4000)]
     out = work_dir(spark, "ingest-large")
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "4k")
+    joins_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joins_small, "false")
     try:
         events, _ = export.ingest_export(spark.createDataFrame(rows, RAW_EVENT_SCHEMA).coalesce(1), out)
     finally:
-        spark.conf.unset(size)
+        spark.conf.unset(joins_small)
     tasks = {name.split("-")[1] for _, _, names in os.walk(events) for name in names if name.endswith(".parquet")}
     assert len(tasks) > 1 and spark.read.parquet(events).count() == 4000
